@@ -16,7 +16,7 @@ from spendscope.functions import rules
 from spendscope.functions.codes import is_error, is_server_error
 from spendscope.functions.numeric import half_away
 from spendscope.operators.percentiles import attach_service_percentile, service_percentile, service_percentile_table
-from spendscope.operators.rolling import DEFAULT_BLOCK_ROWS, DEFAULT_FRAME, rolling_cost_frame
+from spendscope.operators.rolling import DEFAULT_BLOCK_ROWS, DEFAULT_CHUNK_ROWS, DEFAULT_FRAME, rolling_cost_frame
 from spendscope.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, join_small, measured
 from spendscope.operators.staging import stage_logs
 from spendscope.schema import ENRICHED_BASIC_COLUMNS, ENRICHED_COLUMNS, STAGED_COLUMNS
@@ -26,8 +26,8 @@ class EnrichOptions:
     """Tuning knobs shared by the enrichment operators.
 
     ``frame`` is the rolling frame in requests, ``quantile`` the tail percentile,
-    ``sigma`` the anomaly threshold in deviations.  ``block_rows`` and
-    ``partitions`` size the tasks of the rolling frame; ``max_broadcast_rows``
+    ``sigma`` the anomaly threshold in deviations.  ``chunk_rows`` and
+    ``block_rows`` size the tasks of the rolling frame; ``max_broadcast_rows``
     bounds what is broadcast.
     """
 
@@ -36,28 +36,27 @@ class EnrichOptions:
         frame: int = DEFAULT_FRAME,
         quantile: float = 0.95,
         sigma: float = 3.0,
+        chunk_rows: int = DEFAULT_CHUNK_ROWS,
         block_rows: int = DEFAULT_BLOCK_ROWS,
-        partitions: int | None = None,
         max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     ):
         self.frame = frame
         self.quantile = quantile
         self.sigma = sigma
+        self.chunk_rows = chunk_rows
         self.block_rows = block_rows
-        self.partitions = partitions
         self.max_broadcast_rows = max_broadcast_rows
 
 
 DEFAULTS = EnrichOptions()
 
 
-def _rolled(staged: DataFrame, opts: EnrichOptions, services: int | None = None) -> DataFrame:
+def _rolled(staged: DataFrame, opts: EnrichOptions) -> DataFrame:
     return rolling_cost_frame(
         staged,
         n=opts.frame,
-        services=services,
+        chunk_rows=opts.chunk_rows,
         block_rows=opts.block_rows,
-        partitions=opts.partitions,
         max_broadcast_rows=opts.max_broadcast_rows,
     )
 
@@ -68,7 +67,7 @@ def _enriched_internal(logs: DataFrame, opts: EnrichOptions) -> DataFrame:
     table, services = measured(
         service_percentile_table(staged, opts.quantile, "_p95").withColumnRenamed("service_name", "_pct_service")
     )
-    framed = _rolled(staged, opts, services)
+    framed = _rolled(staged, opts)
     return join_small(
         framed,
         table,

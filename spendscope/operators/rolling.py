@@ -6,20 +6,26 @@ all ascending with NULLs last.  Rows equal in all of these are interchangeable.
 
 A window partitioned by service alone would give each service to one task, and a
 single service can carry a large share of all requests.  The frame is computed in
-two steps that keep every task bounded:
-
-1. **Positions.**  The rows are range-partitioned and sorted on (service, order key).
-   The range partitioner samples the full key, so a hot service is split over many
-   partitions.  Inside a partition the rows of one service are contiguous, so the
-   partition-local row id gives the local rank; a small table of runs, one row per
-   (partition, service), turns it into the service-wide position.  That table has
-   at most ``partitions + services - 1`` rows and is broadcast behind that bound.
-2. **Blocks.**  Positions are cut into blocks of ``block_rows``.  The last ``n - 1``
+steps whose tasks are bounded by a row target, not by the size of a service:
+
+1. **Spans.**  One small aggregate gives each service its row count and time span
+   (one row per service).
+2. **Chunks.**  Each service's span is cut into time chunks sized so that a chunk
+   holds about ``chunk_rows`` rows on average; a hot service gets many chunks.  The
+   chunk is a pure function of the row's values, so every pass over the input
+   agrees on it.  A second small aggregate counts rows per chunk, and a running
+   sum over the chunks of a service gives each chunk's first position.  Its size
+   is bounded by ``total_rows / chunk_rows + 2 * services`` rows, which is checked
+   before it is broadcast.
+3. **Positions.**  A window partitioned by (service, chunk) numbers the rows of a
+   chunk in service order; adding the chunk's first position gives the row's
+   position in its service.
+4. **Blocks.**  Positions are cut into blocks of ``block_rows``; the last ``n - 1``
    rows of each block are also sent to the next block, so every frame lies inside
    one block, and a window partitioned by (service, block) computes it.
 
-Aggregates over a frame are recomputed per row by Spark's sliding frame, so the
-sample deviation of equal costs is exactly 0.0.
+Spark's sliding row frame re-aggregates the frame for every row, so the sample
+deviation of equal costs is exactly 0.0 rather than a rounding residue.
 """
 
 from __future__ import annotations
@@ -27,72 +33,95 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendscope.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, join_small
+from spendscope.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, join_small, measured
 
-# Order of rows within a service, after the timestamp.
+# Order of rows within a service.
 ORDER_COLUMNS = ["timestamp", "estimated_cost_usd", "response_ms", "http_status", "log_level"]
 
 DEFAULT_FRAME = 50
-DEFAULT_BLOCK_ROWS = 500_000
+DEFAULT_CHUNK_ROWS = 1_000_000
+DEFAULT_BLOCK_ROWS = 1_000_000
 
 
-def _service_order(service: str = "service_name") -> list:
-    return [F.col(service).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in ORDER_COLUMNS]
+def service_order() -> list:
+    """Sort expressions of the service order (NULLs last)."""
+    return [F.col(c).asc_nulls_last() for c in ORDER_COLUMNS]
+
+
+class ServiceSpans:
+    """Per-service row counts and time spans, kept in memory, with their totals."""
+
+    def __init__(self, df: DataFrame):
+        spans = df.groupBy(F.col("service_name").alias("_span_service")).agg(
+            F.count(F.lit(1)).alias("_span_rows"),
+            F.min("timestamp").alias("_span_start"),
+            F.max("timestamp").alias("_span_end"),
+        )
+        self.table, self.services = measured(spans)
+        total = self.table.agg(F.sum("_span_rows")).first()[0]
+        self.total_rows = int(total or 0)
+
+
+def _with_chunk(df: DataFrame, spans: ServiceSpans, chunk_rows: int, max_broadcast_rows: int) -> DataFrame:
+    joined = join_small(
+        df,
+        spans.table,
+        df["service_name"].eqNullSafe(spans.table["_span_service"]),
+        "inner",
+        spans.services,
+        max_broadcast_rows,
+    )
+    span_us = F.timestamp_diff("MICROSECOND", F.col("_span_start"), F.col("_span_end")) + F.lit(1)
+    width = F.greatest(F.lit(1), F.ceil(span_us * F.lit(float(chunk_rows)) / F.col("_span_rows")).cast("long"))
+    offset_us = F.timestamp_diff("MICROSECOND", F.col("_span_start"), F.col("timestamp"))
+    chunk = F.floor(offset_us / width)
+    return joined.select(*df.columns, chunk.alias("_chunk"))
 
 
 def service_positions(
     df: DataFrame,
-    services: int | None = None,
-    partitions: int | None = None,
+    spans: ServiceSpans | None = None,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Add ``_pos``: the 0-based position of each row in its service's order.
-
-    ``services`` is the number of distinct service names when the caller already
-    knows it; otherwise it is counted here.  It bounds the broadcast runs table.
-    """
-    spark = df.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if services is None:
-        services = df.select("service_name").distinct().count()
-
-    keys = _service_order()
-    ided = (
-        df.repartitionByRange(partitions, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_rid", F.monotonically_increasing_id())
-    )
-    runs = ided.groupBy(
-        F.col("_part").alias("_run_part"), F.col("service_name").alias("_run_service")
-    ).agg(F.count(F.lit(1)).alias("_run_rows"), F.min("_rid").alias("_run_first"))
+    """Add ``_pos``: the 0-based position of each row in its service's order."""
+    if spans is None:
+        spans = ServiceSpans(df)
+    chunk_rows = max(1, int(chunk_rows))
+    chunked = _with_chunk(df, spans, chunk_rows, max_broadcast_rows)
+
+    counts = chunked.groupBy(
+        F.col("service_name").alias("_c_service"), F.col("_chunk").alias("_c_chunk")
+    ).agg(F.count(F.lit(1)).alias("_c_rows"))
     earlier = (
-        Window.partitionBy("_run_service")
-        .orderBy("_run_part")
+        Window.partitionBy("_c_service")
+        .orderBy(F.col("_c_chunk").asc_nulls_last())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    runs = runs.withColumn("_run_offset", F.coalesce(F.sum("_run_rows").over(earlier), F.lit(0)))
-    joined = join_small(
-        ided,
-        runs,
-        (ided["_part"] == runs["_run_part"]) & ided["service_name"].eqNullSafe(runs["_run_service"]),
+    starts = counts.select(
+        "_c_service", "_c_chunk", F.coalesce(F.sum("_c_rows").over(earlier), F.lit(0)).alias("_c_start")
+    )
+    bound = spans.total_rows // chunk_rows + 2 * spans.services + 1
+
+    local = Window.partitionBy("service_name", "_chunk").orderBy(*service_order())
+    numbered = chunked.select("*", F.row_number().over(local).alias("_rn"))
+    positioned = join_small(
+        numbered,
+        starts,
+        numbered["service_name"].eqNullSafe(starts["_c_service"]) & numbered["_chunk"].eqNullSafe(starts["_c_chunk"]),
         "inner",
-        partitions + services,
+        bound,
         max_broadcast_rows,
     )
-    return joined.select(
-        *df.columns,
-        (F.col("_run_offset") + F.col("_rid") - F.col("_run_first")).alias("_pos"),
-    )
+    return positioned.select(*df.columns, (F.col("_c_start") + F.col("_rn") - F.lit(1)).alias("_pos"))
 
 
 def rolling_cost_frame(
     df: DataFrame,
     n: int = DEFAULT_FRAME,
-    services: int | None = None,
+    spans: ServiceSpans | None = None,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
     block_rows: int = DEFAULT_BLOCK_ROWS,
-    partitions: int | None = None,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add the frame statistics of ``estimated_cost_usd`` to every row.
@@ -105,7 +134,7 @@ def rolling_cost_frame(
     if n < 1:
         raise ValueError("frame size must be at least 1")
     block = max(int(block_rows), n - 1, 1)
-    positioned = service_positions(df, services, partitions, max_broadcast_rows)
+    positioned = service_positions(df, spans, chunk_rows, max_broadcast_rows)
 
     home = F.floor(F.col("_pos") / F.lit(block))
     spill = (F.col("_pos") % F.lit(block)) >= F.lit(block - (n - 1))
@@ -114,23 +143,27 @@ def rolling_cost_frame(
 
     frame = Window.partitionBy("service_name", "_blk").orderBy("_pos").rowsBetween(-(n - 1), 0)
     cost = F.col("estimated_cost_usd")
-    return exploded.select(
-        *df.columns,
-        "_blk",
-        F.floor(F.col("_pos") / F.lit(block)).alias("_home"),
-        F.avg(cost).over(frame).alias("_roll_mean"),
-        F.stddev_samp(cost).over(frame).alias("_roll_std"),
-        F.sum(cost).over(frame).alias("_roll_sum"),
-        F.count(cost).over(frame).alias("_roll_count"),
-    ).where(F.col("_blk") == F.col("_home")).drop("_blk", "_home")
+    return (
+        exploded.select(
+            *df.columns,
+            "_blk",
+            F.floor(F.col("_pos") / F.lit(block)).alias("_home"),
+            F.avg(cost).over(frame).alias("_roll_mean"),
+            F.stddev_samp(cost).over(frame).alias("_roll_std"),
+            F.sum(cost).over(frame).alias("_roll_sum"),
+            F.count(cost).over(frame).alias("_roll_count"),
+        )
+        .where(F.col("_blk") == F.col("_home"))
+        .drop("_blk", "_home")
+    )
 
 
 def plain_rolling_cost_frame(df: DataFrame, n: int = DEFAULT_FRAME) -> DataFrame:
     """The same statistics with one window per service: simple, but one task per service.
 
-    Kept as the reference formulation for tests of :func:`rolling_cost_frame`.
+    Kept as the textbook formulation that tests compare :func:`rolling_cost_frame` with.
     """
-    frame = Window.partitionBy("service_name").orderBy(*[F.col(c).asc_nulls_last() for c in ORDER_COLUMNS]).rowsBetween(-(n - 1), 0)
+    frame = Window.partitionBy("service_name").orderBy(*service_order()).rowsBetween(-(n - 1), 0)
     cost = F.col("estimated_cost_usd")
     return df.select(
         *df.columns,

@@ -37,3 +37,16 @@ def join_small(
     """Join ``small`` onto ``big``, broadcasting it only when ``small_rows`` is within the limit."""
     side = F.broadcast(small) if small_rows <= max_broadcast_rows else small
     return big.join(side, condition, how)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several consumers.
+
+    With a checkpoint folder configured for the session (``spark.checkpoint.dir``
+    on a cluster) the rows are checkpointed there, which cuts the lineage and
+    survives the loss of executors.  Without one they are persisted, and lost
+    blocks are recomputed from lineage.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from spendscope.operators import enrich as E
 from spendscope.operators import quality as Q
 from spendscope.operators import reports as R
+from spendscope.operators.sizing import materialize
 from spendscope.operators.staging import stage_logs
 from spendscope.schema import ENRICHED_BASIC_COLUMNS
+from spendscope.functions.codes import derived_log_level, estimated_cost
+from spendscope.sources import tables as TB
+from spendscope.sources import wire as W
 from spendscope.sources.logs import read_log_table, scan_logs
 
 
@@ -205,6 +209,14 @@ def reconcile_totals_job(spark, data_dir):
     return Q.reconcile_totals(logs, R.service_health_summary(E.enrich_logs(logs)))
 
 
+def quality_report_job(spark, data_dir):
+    """All twenty checks over the log table and its marts, computed from one enrichment."""
+    logs = raw_logs(spark, data_dir)
+    enriched = materialize(E.enrich_logs(logs))
+    summary = R.service_health_summary(enriched)
+    return Q.quality_report(logs, enriched, summary, R.cost_anomalies(enriched))
+
+
 def diff_tables_job(spark, data_dir):
     logs = raw_logs(spark, data_dir)
     cols = ["timestamp", "service_name", "response_ms", "service_p95_ms", "is_latency_tail", "cost_z_score", "is_cost_anomaly"]
@@ -213,4 +225,42 @@ def diff_tables_job(spark, data_dir):
     return Q.diff_tables(narrow, wide, cols, "narrow_only", "wide_only")
 
 
+# Wire messages and producer rules.
+def log_wire(spark, data_dir):
+    """The delivered wire messages of a data folder."""
+    return spark.read.parquet(os.path.join(data_dir, "log_wire.parquet"))
+
+
+def parse_log_events_job(spark, data_dir):
+    return W.parse_log_events(log_wire(spark, data_dir))
+
+
+def rejected_log_events_job(spark, data_dir):
+    return W.rejected_log_events(log_wire(spark, data_dir))
+
+
+def encode_log_events_job(spark, data_dir):
+    return W.encode_log_events(raw_logs(spark, data_dir))
+
+
+def derive_log_level_job(spark, data_dir):
+    return raw_logs(spark, data_dir).select("http_status", derived_log_level().alias("log_level"))
+
+
+def estimate_request_cost_job(spark, data_dir):
+    return raw_logs(spark, data_dir).select(
+        "cpu_utilization", "memory_utilization", "response_ms", estimated_cost().alias("estimated_cost_usd")
+    )
+
+
+# Views and saved SQL.
+def register_views_job(spark, data_dir):
+    return TB.register_views(raw_logs(spark, data_dir))
+
+
+def run_saved_query_job(spark, data_dir, name: str = "latency_profile"):
+    TB.register_views(raw_logs(spark, data_dir))
+    return TB.run_saved_query(spark, name)
+
+
 __all__ = [name for name in dir() if name.endswith("_job")] + ["ENRICHED_BASIC_COLUMNS"]
