@@ -128,13 +128,18 @@ def diff_tables(left: DataFrame, right: DataFrame, cols: Sequence[str], left_nam
     """Multiset difference of two relations on ``cols`` in both directions, labelled by ``side``.
 
     NULLs compare equal; a row present a times on the left and b times on the right
-    appears |a - b| times on the side that has more.
+    appears |a - b| times on the side that has more.  Both directions come from one
+    aggregate of signed counts, so the comparison is a single shuffle.
     """
-    a = left.select(*cols)
-    b = right.select(*cols)
-    return a.exceptAll(b).select(F.lit(left_name).alias("side"), *cols).unionByName(
-        b.exceptAll(a).select(F.lit(right_name).alias("side"), *cols)
+    cols = list(cols)
+    signed = left.select(*cols, F.lit(1).alias("_side_weight")).unionByName(
+        right.select(*cols, F.lit(-1).alias("_side_weight"))
     )
+    balance = signed.groupBy(*cols).agg(F.sum("_side_weight").alias("_balance")).where(F.col("_balance") != 0)
+    side = F.when(F.col("_balance") > 0, F.lit(left_name)).otherwise(F.lit(right_name))
+    return balance.select(
+        side.alias("side"), *cols, F.explode(F.sequence(F.lit(1), F.abs(F.col("_balance")))).alias("_copy")
+    ).drop("_copy")
 
 
 def _report_rows(agg: DataFrame, relation: str, checks: Sequence[str]) -> DataFrame:

@@ -45,83 +45,90 @@ REQUIRED_FIELDS = [
 ]
 
 
-def _field(v: Column, key: str) -> Column:
-    return F.try_variant_get(v, f'$["{key}"]', "variant")
-
-
-def _kind(field: Column) -> Column:
-    return F.schema_of_variant(field)
-
-
 def _is_number(kind: Column) -> Column:
     return kind.isin(*_NUMERIC_TYPES) | kind.startswith("DECIMAL")
 
 
-def _text(field: Column, kind: Column) -> Column:
-    return F.when(kind == F.lit("STRING"), F.try_variant_get(field, "$", "string"))
+def _decode_steps(df: DataFrame, value_col: str, keep: tuple[str, ...]) -> DataFrame:
+    """Decode in stages; each stage references the previous one's columns.
 
+    Every expensive expression (the JSON parse, a field lookup, a regular
+    expression) is computed once per row in its own projection, and later stages
+    only refer to its result, so no expression tree is copied into the branches
+    of the rules that follow.
+    """
+    passthrough = [*keep, value_col]
+    v = df.select(*passthrough, F.try_parse_json(F.col(value_col)).alias("_v"))
+    obj = v.select(
+        *passthrough,
+        "_v",
+        F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False)).alias("_is_object"),
+    )
+    fields = obj.select(
+        *passthrough,
+        "_is_object",
+        *[F.when(F.col("_is_object"), F.try_variant_get(F.col("_v"), f'$["{k}"]', "variant")).alias(f"_f_{k}") for k in LOG_COLUMNS],
+    )
+    kinds = fields.select(
+        *passthrough,
+        "_is_object",
+        *[F.col(f"_f_{k}") for k in LOG_COLUMNS],
+        *[F.schema_of_variant(F.col(f"_f_{k}")).alias(f"_k_{k}") for k in LOG_COLUMNS],
+    )
+    scalars = kinds.select(
+        *passthrough,
+        "_is_object",
+        F.col("_f_timestamp").isNull().alias("_ts_missing"),
+        *[
+            F.when(F.col(f"_k_{k}") == F.lit("STRING"), F.try_variant_get(F.col(f"_f_{k}"), "$", "string")).alias(f"_s_{k}")
+            for k in LOG_COLUMNS
+        ],
+        *[
+            F.when(_is_number(F.col(f"_k_{k}")), F.try_variant_get(F.col(f"_f_{k}"), "$", "double")).alias(f"_d_{k}")
+            for k in LOG_COLUMNS[3:]
+        ],
+    )
 
-def _status(field: Column, kind: Column) -> Column:
-    as_number = F.try_variant_get(field, "$", "double")
-    from_number = F.when(
-        _is_number(kind) & (as_number == F.floor(as_number)) & (F.abs(as_number) <= F.lit(2147483647.0)),
-        as_number.cast("int"),
+    def status(k: str) -> Column:
+        d, t = F.col(f"_d_{k}"), F.col(f"_s_{k}")
+        from_number = F.when((d == F.floor(d)) & (F.abs(d) <= F.lit(2147483647.0)), d.cast("int"))
+        return F.coalesce(from_number, F.when(t.rlike(_INT_TEXT), t.try_cast("int")))
+
+    def measure(k: str) -> Column:
+        t = F.col(f"_s_{k}")
+        return F.coalesce(F.col(f"_d_{k}"), F.when(t.rlike(_DECIMAL_TEXT), t.try_cast("double")))
+
+    ts_text = F.col("_s_timestamp")
+    typed = scalars.select(
+        *passthrough,
+        "_is_object",
+        "_ts_missing",
+        F.when(ts_text.rlike(_TIMESTAMP_TEXT), F.regexp_replace(ts_text, _TIMESTAMP_TEXT, "$1 $2|$5")).alias("_ts_parts"),
+        F.col("_s_service_name").alias("service_name"),
+        F.col("_s_log_level").alias("log_level"),
+        status("http_status").alias("http_status"),
+        *[measure(k).alias(k) for k in LOG_COLUMNS[4:]],
+    )
+    parts = typed.select(
+        "*",
+        F.split(F.col("_ts_parts"), r"\|").getItem(0).try_cast("timestamp_ntz").alias("_ts_local"),
+        F.split(F.col("_ts_parts"), r"\|").getItem(1).alias("_ts_offset"),
+    )
+    off = F.col("_ts_offset")
+    hours = F.substring(off, 2, 2).try_cast("int")
+    minutes = F.substring(off, 5, 2).try_cast("int")
+    sign = F.when(F.substring(off, 1, 1) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
+    offset_minutes = (
+        F.when(off.isin("", "Z"), F.lit(0))
+        .when((hours <= 23) & (minutes <= 59), sign * (hours * 60 + minutes))
+    )
+    return parts.select(
+        *passthrough,
+        "_is_object",
+        "_ts_missing",
+        F.timestamp_add("MINUTE", -offset_minutes, F.col("_ts_local")).alias("timestamp"),
+        *LOG_COLUMNS[1:],
     )
-    text = _text(field, kind)
-    from_text = F.when(text.rlike(_INT_TEXT), text.try_cast("int"))
-    return F.coalesce(from_number, from_text)
-
-
-def _measure(field: Column, kind: Column) -> Column:
-    from_number = F.when(_is_number(kind), F.try_variant_get(field, "$", "double"))
-    text = _text(field, kind)
-    from_text = F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
-    return F.coalesce(from_number, from_text)
-
-
-def _timestamp(field: Column, kind: Column) -> Column:
-    text = _text(field, kind)
-    ok = text.rlike(_TIMESTAMP_TEXT)
-    local = F.concat(
-        F.regexp_extract(text, _TIMESTAMP_TEXT, 1), F.lit(" "), F.regexp_extract(text, _TIMESTAMP_TEXT, 2)
-    ).try_cast("timestamp_ntz")
-    offset = F.regexp_extract(text, _TIMESTAMP_TEXT, 5)
-    hours = F.substring(offset, 2, 2).try_cast("int")
-    minutes = F.substring(offset, 5, 2).try_cast("int")
-    sign = F.when(F.substring(offset, 1, 1) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
-    offset_ok = (offset == F.lit("")) | (offset == F.lit("Z")) | ((hours <= 23) & (minutes <= 59))
-    offset_minutes = F.when(offset.isin("", "Z"), F.lit(0)).otherwise(sign * (hours * 60 + minutes))
-    utc = F.timestamp_add("MINUTE", -offset_minutes, local)
-    return F.when(ok & offset_ok, utc)
-
-
-def _decoded(df: DataFrame, value_col: str) -> DataFrame:
-    """Parse ``value`` once into a variant and each key into a field variant and its JSON kind."""
-    v = F.try_parse_json(F.col(value_col))
-    parsed = df.select("*", v.alias("_v"))
-    is_object = F.coalesce(_kind(F.col("_v")).startswith("OBJECT"), F.lit(False))
-    fields = []
-    for key in LOG_COLUMNS:
-        f = F.when(is_object, _field(F.col("_v"), key))
-        fields.append(f.alias(f"_f_{key}"))
-    with_fields = parsed.select("*", is_object.alias("_is_object"), *fields)
-    return with_fields.select("*", *[_kind(F.col(f"_f_{k}")).alias(f"_k_{k}") for k in LOG_COLUMNS])
-
-
-def _typed(decoded: DataFrame) -> list[Column]:
-    def f(k):
-        return F.col(f"_f_{k}"), F.col(f"_k_{k}")
-
-    return [
-        _timestamp(*f("timestamp")).alias("timestamp"),
-        _text(*f("service_name")).alias("service_name"),
-        _text(*f("log_level")).alias("log_level"),
-        _status(*f("http_status")).alias("http_status"),
-        _measure(*f("response_ms")).alias("response_ms"),
-        _measure(*f("cpu_utilization")).alias("cpu_utilization"),
-        _measure(*f("memory_utilization")).alias("memory_utilization"),
-        _measure(*f("estimated_cost_usd")).alias("estimated_cost_usd"),
-    ]
 
 
 def decode_log_events(df: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ("delivery_id",)) -> DataFrame:
@@ -130,21 +137,32 @@ def decode_log_events(df: DataFrame, value_col: str = "value", keep: tuple[str,
     Adds ``timestamp_absent`` (an object without a timestamp key), ``is_valid``
     and ``reason`` (NULL for a valid event, else the first failed rule).
     """
-    decoded = _decoded(df, value_col)
-    typed = decoded.select(*keep, value_col, "_is_object", F.col("_f_timestamp").isNull().alias("_ts_missing"), *_typed(decoded))
+    typed = _decode_steps(df, value_col, keep)
     is_object = F.col("_is_object")
     absent = is_object & F.col("_ts_missing")
     reason = F.when(~is_object, F.lit("not a JSON object"))
     for key in REQUIRED_FIELDS:
         reason = reason.when(F.col(key).isNull(), F.lit(f"missing or invalid {key}"))
     reason = reason.when(~absent & F.col("timestamp").isNull(), F.lit("invalid timestamp"))
-    return typed.select(
+    decoded = typed.select(
         *keep,
         value_col,
         *LOG_COLUMNS,
         absent.alias("timestamp_absent"),
         reason.alias("reason"),
     ).withColumn("is_valid", F.col("reason").isNull())
+    return _after_decoding(decoded)
+
+
+def _after_decoding(df: DataFrame) -> DataFrame:
+    """Keep later filters above the decoding.
+
+    The optimizer pushes a filter below projections by substituting their
+    expressions into the condition, which would re-run the whole decoding inside
+    the filter.  Rows that come out of a one-element generator are not substituted,
+    so a filter on them is evaluated on the decoded columns.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def parse_log_events(df: DataFrame, value_col: str = "value", id_col: str = "delivery_id") -> DataFrame:
