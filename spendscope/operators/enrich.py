@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from spendscope.functions import rules
 from spendscope.functions.codes import is_error, is_server_error
 from spendscope.functions.numeric import half_away
-from spendscope.operators.percentiles import attach_service_percentile, service_percentile, service_percentile_table
+from spendscope.operators.percentiles import attach_service_percentile, service_percentile
+from spendscope.operators.profile import ServiceProfile
 from spendscope.operators.rolling import DEFAULT_BLOCK_ROWS, DEFAULT_CHUNK_ROWS, DEFAULT_FRAME, rolling_cost_frame
-from spendscope.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, join_small, measured
+from spendscope.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, join_small
 from spendscope.operators.staging import stage_logs
 from spendscope.schema import ENRICHED_BASIC_COLUMNS, ENRICHED_COLUMNS, STAGED_COLUMNS
 
@@ -27,8 +28,10 @@ class EnrichOptions:
 
     ``frame`` is the rolling frame in requests, ``quantile`` the tail percentile,
     ``sigma`` the anomaly threshold in deviations.  ``chunk_rows`` and
-    ``block_rows`` size the tasks of the rolling frame; ``max_broadcast_rows``
-    bounds what is broadcast.
+    ``block_rows`` size the tasks of the rolling frame, and ``split`` forces
+    (True) or forbids (False) splitting services into blocks; by default services
+    larger than one block are split.  ``max_broadcast_rows`` bounds what is
+    broadcast.
     """
 
     def __init__(
@@ -39,43 +42,46 @@ class EnrichOptions:
         chunk_rows: int = DEFAULT_CHUNK_ROWS,
         block_rows: int = DEFAULT_BLOCK_ROWS,
         max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+        split: bool | None = None,
     ):
         self.frame = frame
         self.quantile = quantile
         self.sigma = sigma
         self.chunk_rows = chunk_rows
         self.block_rows = block_rows
+        self.split = split
         self.max_broadcast_rows = max_broadcast_rows
 
 
 DEFAULTS = EnrichOptions()
 
 
-def _rolled(staged: DataFrame, opts: EnrichOptions) -> DataFrame:
+def _rolled(staged: DataFrame, opts: EnrichOptions, profile: ServiceProfile | None = None) -> DataFrame:
     return rolling_cost_frame(
         staged,
         n=opts.frame,
+        profile=profile,
         chunk_rows=opts.chunk_rows,
         block_rows=opts.block_rows,
         max_broadcast_rows=opts.max_broadcast_rows,
+        split=opts.split,
     )
 
 
 def _enriched_internal(logs: DataFrame, opts: EnrichOptions) -> DataFrame:
     """Staged columns plus ``_p95`` (unrounded) and the rolling frame statistics."""
     staged = stage_logs(logs)
-    table, services = measured(
-        service_percentile_table(staged, opts.quantile, "_p95").withColumnRenamed("service_name", "_pct_service")
-    )
-    framed = _rolled(staged, opts)
+    profile = ServiceProfile(staged, {"_p95": opts.quantile})
+    framed = _rolled(staged, opts, profile)
+    table = profile.table.select("_svc", "_p95")
     return join_small(
         framed,
         table,
-        framed["service_name"].eqNullSafe(table["_pct_service"]),
+        framed["service_name"].eqNullSafe(table["_svc"]),
         "left",
-        services,
+        profile.services,
         opts.max_broadcast_rows,
-    ).drop("_pct_service")
+    ).drop("_svc")
 
 
 def _anomaly(opts: EnrichOptions):

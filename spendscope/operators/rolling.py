@@ -4,12 +4,14 @@ The frame of a request is itself and the ``n - 1`` requests of the same service
 before it, in the service order: timestamp, then cost, latency, status and level,
 all ascending with NULLs last.  Rows equal in all of these are interchangeable.
 
-A window partitioned by service alone would give each service to one task, and a
-single service can carry a large share of all requests.  The frame is computed in
-steps whose tasks are bounded by a row target, not by the size of a service:
-
-1. **Spans.**  One small aggregate gives each service its row count and time span
-   (one row per service).
+A window partitioned by service alone gives each service to one task.  That is
+the plan used while the largest service fits in one block (``block_rows``); but a
+single service can carry a large share of all requests, and then the frame is
+computed in steps whose tasks are bounded by a row target, not by the size of a
+service:
+
+1. **Spans.**  The service profile (:mod:`spendscope.operators.profile`) gives each
+   service its row count and time span (one row per service).
 2. **Chunks.**  Each service's span is cut into time chunks sized so that a chunk
    holds about ``chunk_rows`` rows on average; a hot service gets many chunks.  The
    chunk is a pure function of the row's values, so every pass over the input
@@ -33,7 +35,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendscope.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, join_small, measured
+from spendscope.operators.profile import ServiceProfile
+from spendscope.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, join_small
 
 # Order of rows within a service.
 ORDER_COLUMNS = ["timestamp", "estimated_cost_usd", "response_ms", "http_status", "log_level"]
@@ -48,47 +51,34 @@ def service_order() -> list:
     return [F.col(c).asc_nulls_last() for c in ORDER_COLUMNS]
 
 
-class ServiceSpans:
-    """Per-service row counts and time spans, kept in memory, with their totals."""
-
-    def __init__(self, df: DataFrame):
-        spans = df.groupBy(F.col("service_name").alias("_span_service")).agg(
-            F.count(F.lit(1)).alias("_span_rows"),
-            F.min("timestamp").alias("_span_start"),
-            F.max("timestamp").alias("_span_end"),
-        )
-        self.table, self.services = measured(spans)
-        total = self.table.agg(F.sum("_span_rows")).first()[0]
-        self.total_rows = int(total or 0)
-
-
-def _with_chunk(df: DataFrame, spans: ServiceSpans, chunk_rows: int, max_broadcast_rows: int) -> DataFrame:
+def _with_chunk(df: DataFrame, profile: ServiceProfile, chunk_rows: int, max_broadcast_rows: int) -> DataFrame:
+    spans = profile.table.select("_svc", "_rows", "_start", "_end")
     joined = join_small(
         df,
-        spans.table,
-        df["service_name"].eqNullSafe(spans.table["_span_service"]),
+        spans,
+        df["service_name"].eqNullSafe(spans["_svc"]),
         "inner",
-        spans.services,
+        profile.services,
         max_broadcast_rows,
     )
-    span_us = F.timestamp_diff("MICROSECOND", F.col("_span_start"), F.col("_span_end")) + F.lit(1)
-    width = F.greatest(F.lit(1), F.ceil(span_us * F.lit(float(chunk_rows)) / F.col("_span_rows")).cast("long"))
-    offset_us = F.timestamp_diff("MICROSECOND", F.col("_span_start"), F.col("timestamp"))
+    span_us = F.timestamp_diff("MICROSECOND", F.col("_start"), F.col("_end")) + F.lit(1)
+    width = F.greatest(F.lit(1), F.ceil(span_us * F.lit(float(chunk_rows)) / F.col("_rows")).cast("long"))
+    offset_us = F.timestamp_diff("MICROSECOND", F.col("_start"), F.col("timestamp"))
     chunk = F.floor(offset_us / width)
     return joined.select(*df.columns, chunk.alias("_chunk"))
 
 
 def service_positions(
     df: DataFrame,
-    spans: ServiceSpans | None = None,
+    profile: ServiceProfile | None = None,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add ``_pos``: the 0-based position of each row in its service's order."""
-    if spans is None:
-        spans = ServiceSpans(df)
+    if profile is None:
+        profile = ServiceProfile(df)
     chunk_rows = max(1, int(chunk_rows))
-    chunked = _with_chunk(df, spans, chunk_rows, max_broadcast_rows)
+    chunked = _with_chunk(df, profile, chunk_rows, max_broadcast_rows)
 
     counts = chunked.groupBy(
         F.col("service_name").alias("_c_service"), F.col("_chunk").alias("_c_chunk")
@@ -101,7 +91,7 @@ def service_positions(
     starts = counts.select(
         "_c_service", "_c_chunk", F.coalesce(F.sum("_c_rows").over(earlier), F.lit(0)).alias("_c_start")
     )
-    bound = spans.total_rows // chunk_rows + 2 * spans.services + 1
+    bound = profile.total_rows // chunk_rows + 2 * profile.services + 1
 
     local = Window.partitionBy("service_name", "_chunk").orderBy(*service_order())
     numbered = chunked.select("*", F.row_number().over(local).alias("_rn"))
@@ -119,10 +109,11 @@ def service_positions(
 def rolling_cost_frame(
     df: DataFrame,
     n: int = DEFAULT_FRAME,
-    spans: ServiceSpans | None = None,
+    profile: ServiceProfile | None = None,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    split: bool | None = None,
 ) -> DataFrame:
     """Add the frame statistics of ``estimated_cost_usd`` to every row.
 
@@ -130,11 +121,21 @@ def rolling_cost_frame(
     (sample standard deviation, NULL below two values), ``_roll_sum`` (sum, NULL when
     no value) and ``_roll_count`` (number of non-null costs).  NULL-cost rows take a
     place in the frame but add no value.
+
+    When the largest service fits in one block (at most ``block_rows`` rows) one
+    window per service is already bounded and needs a single shuffle; larger
+    services are split into chunks and blocks.  ``split`` forces either plan.
     """
     if n < 1:
         raise ValueError("frame size must be at least 1")
     block = max(int(block_rows), n - 1, 1)
-    positioned = service_positions(df, spans, chunk_rows, max_broadcast_rows)
+    if profile is None:
+        profile = ServiceProfile(df)
+    if split is None:
+        split = profile.max_rows > block
+    if not split:
+        return plain_rolling_cost_frame(df, n)
+    positioned = service_positions(df, profile, chunk_rows, max_broadcast_rows)
 
     home = F.floor(F.col("_pos") / F.lit(block))
     spill = (F.col("_pos") % F.lit(block)) >= F.lit(block - (n - 1))

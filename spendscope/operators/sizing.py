@@ -50,3 +50,18 @@ def materialize(df: DataFrame) -> DataFrame:
     if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a batch input with too few partitions over the cluster before CPU-heavy work.
+
+    A small input file is one scan task; per-row decoding then runs on one core.
+    Inputs that already have at least ``min_partitions`` partitions (by default
+    the cluster's parallelism), and streaming frames, are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

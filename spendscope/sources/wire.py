@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendscope.operators.sizing import spread
 from spendscope.schema import LOG_COLUMNS
 
 _INT_TEXT = r"^[+-]?[0-9]+$"
@@ -58,7 +59,7 @@ def _decode_steps(df: DataFrame, value_col: str, keep: tuple[str, ...]) -> DataF
     of the rules that follow.
     """
     passthrough = [*keep, value_col]
-    v = df.select(*passthrough, F.try_parse_json(F.col(value_col)).alias("_v"))
+    v = spread(df).select(*passthrough, F.try_parse_json(F.col(value_col)).alias("_v"))
     obj = v.select(
         *passthrough,
         "_v",

@@ -19,7 +19,7 @@ from spendscope.sources.logs import read_log_table
 from tests.frames import diff
 from tests.logs import T0, narrow, planted_spike_rows, series
 
-SMALL = EnrichOptions(chunk_rows=7, block_rows=13)
+SMALL = EnrichOptions(chunk_rows=7, block_rows=13, split=True)
 
 
 @pytest.fixture(scope="module")
@@ -183,17 +183,17 @@ def test_distributed_frame_equals_plain_window(spark, odd_dir):
     staged = stage_logs(read_log_table(spark, os.path.join(odd_dir, "raw_logs.parquet")))
     plain = _rolled(RL.plain_rolling_cost_frame(staged))
     for chunk, block in [(5, 49), (97, 64), (1_000_000, 1_000_000)]:
-        fast = _rolled(RL.rolling_cost_frame(staged.repartition(7), chunk_rows=chunk, block_rows=block))
+        fast = _rolled(RL.rolling_cost_frame(staged.repartition(7), chunk_rows=chunk, block_rows=block, split=True))
         assert diff_tables(fast, plain, fast.columns).count() == 0
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, odd_dir, folder):
+@pytest.mark.parametrize("folder,split", [("sf0.01", True), ("sf0.01", None), ("odd", True)])
+def test_matches_reference_sql(spark, data_dir, odd_dir, folder, split):
     path = odd_dir if folder == "odd" else os.path.join(data_dir, folder)
     con = duckdb.connect()
     con.execute(f"CREATE VIEW raw_logs AS SELECT * FROM '{path}/raw_logs.parquet'")
     want = con.execute(ENRICHED_REQUESTS_SQL).df()
-    got = E.enrich_logs(read_log_table(spark, os.path.join(path, "raw_logs.parquet")), EnrichOptions(chunk_rows=500, block_rows=700)).toPandas()
+    got = E.enrich_logs(read_log_table(spark, os.path.join(path, "raw_logs.parquet")), EnrichOptions(chunk_rows=500, block_rows=700, split=split)).toPandas()
     extra, missing = diff(got, want, ENRICHED_COLUMNS)
     assert not extra and not missing, (list(extra)[:3], list(missing)[:3])
 
