@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.functions.numeric import half_away, safe_div
-from spendscope.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, join_small, measured
+from spendscope.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, join_small
 
 
 def latency_histogram(staged: DataFrame) -> DataFrame:
@@ -53,11 +53,6 @@ def service_latency_stats(staged: DataFrame, quantiles: Mapping[str, float]) ->
     )
 
 
-def service_percentile_table(staged: DataFrame, q: float, name: str) -> DataFrame:
-    """One row per service with its exact, unrounded q-th latency percentile."""
-    return service_latency_stats(staged, {name: q}).select("service_name", name)
-
-
 def attach_service_percentile(
     staged: DataFrame,
     q: float,
@@ -66,19 +61,23 @@ def attach_service_percentile(
 ) -> tuple[DataFrame, int]:
     """Put the service's unrounded percentile on every row as ``name``.
 
-    Returns the joined frame and the number of distinct services, which callers
-    reuse as a proven bound for later per-service tables.
+    Returns the joined frame and the number of distinct services.  The
+    per-service table is broadcast only when that measured count is within
+    ``max_broadcast_rows``.
     """
-    table, services = measured(service_percentile_table(staged, q, name).withColumnRenamed("service_name", "_pct_service"))
+    from spendscope.operators.profile import ServiceProfile
+
+    profile = ServiceProfile(staged, {name: q})
+    table = profile.table.select("_svc", name)
     joined = join_small(
         staged,
         table,
-        staged["service_name"].eqNullSafe(table["_pct_service"]),
+        staged["service_name"].eqNullSafe(table["_svc"]),
         "left",
-        services,
+        profile.services,
         max_broadcast_rows,
-    ).drop("_pct_service")
-    return joined, services
+    ).drop("_svc")
+    return joined, profile.services
 
 
 def service_percentile(staged: DataFrame, q: float, out_col: str, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:

@@ -103,25 +103,38 @@ def check_wasted_cost(enriched: DataFrame) -> DataFrame:
 
 
 def reconcile_totals(logs: DataFrame, summary: DataFrame, rel_tol: float = 1e-4) -> DataFrame:
-    """One row comparing raw request and cost totals with the summary's; ``passed`` within tolerance."""
-    raw = logs.agg(
-        F.count(F.lit(1)).alias("raw_requests"),
-        F.sum("estimated_cost_usd").alias("raw_cost_usd"),
-    )
-    summed = summary.agg(
-        F.coalesce(F.sum("total_requests"), F.lit(0)).cast("bigint").alias("summary_requests"),
-        F.sum("total_cost_usd").alias("summary_cost_usd"),
+    """One row comparing raw request and cost totals with the summary's; ``passed`` within tolerance.
+
+    Raw rows and summary rows are tagged and summed in a single global aggregate.
+    """
+    null_double = F.lit(None).cast("double")
+    tagged = logs.select(
+        F.lit(1).cast("bigint").alias("_raw_row"),
+        F.col("estimated_cost_usd").cast("double").alias("_raw_cost"),
+        F.lit(0).cast("bigint").alias("_summary_rows"),
+        null_double.alias("_summary_cost"),
+    ).unionByName(
+        summary.select(
+            F.lit(0).cast("bigint").alias("_raw_row"),
+            null_double.alias("_raw_cost"),
+            F.col("total_requests").cast("bigint").alias("_summary_rows"),
+            F.col("total_cost_usd").cast("double").alias("_summary_cost"),
+        )
     )
-    both = raw.crossJoin(summed)
-    ok = (F.col("raw_requests") == F.col("summary_requests")) & (
-        F.abs(F.col("raw_cost_usd") - F.col("summary_cost_usd")) <= F.lit(rel_tol) * F.abs(F.col("raw_cost_usd"))
+    totals = tagged.agg(
+        F.coalesce(F.sum("_raw_row"), F.lit(0)).cast("bigint").alias("raw_requests"),
+        F.coalesce(F.sum("_summary_rows"), F.lit(0)).cast("bigint").alias("summary_requests"),
+        F.sum("_raw_cost").alias("raw_cost_usd"),
+        F.sum("_summary_cost").alias("summary_cost_usd"),
     )
+    same_count = F.col("raw_requests") == F.col("summary_requests")
+    close = F.abs(F.col("raw_cost_usd") - F.col("summary_cost_usd")) <= F.lit(rel_tol) * F.abs(F.col("raw_cost_usd"))
     # Both cost sums NULL (no costs at all) reconcile trivially.
     costs_absent = F.col("raw_cost_usd").isNull() & F.col("summary_cost_usd").isNull()
-    passed = F.coalesce(ok, (F.col("raw_requests") == F.col("summary_requests")) & costs_absent)
-    return both.select(
-        "raw_requests", "summary_requests", "raw_cost_usd", "summary_cost_usd", F.coalesce(passed, F.lit(False)).alias("passed")
-    )
+    passed = same_count & F.coalesce(close, costs_absent)
+    return totals.select(
+        "raw_requests", "raw_cost_usd", "summary_requests", "summary_cost_usd", F.coalesce(passed, F.lit(False)).alias("passed")
+    ).select("raw_requests", "summary_requests", "raw_cost_usd", "summary_cost_usd", "passed")
 
 
 def diff_tables(left: DataFrame, right: DataFrame, cols: Sequence[str], left_name: str = "left", right_name: str = "right") -> DataFrame:
@@ -179,11 +192,17 @@ def quality_report(raw: DataFrame, enriched: DataFrame, summary: DataFrame, anom
     )
     enr_rows = _report_rows(enr_pass, "log_observability_enriched", enr_checks)
 
-    duplicated = check_unique(summary).agg(F.count(F.lit(1)).alias("unique:service_name"))
-    sum_pass = summary.agg(
-        *[F.count_if(F.col(c).isNull()).alias(f"not_null:{c}") for c in SUMMARY_REQUIRED],
-        F.count_if(F.col("p95_latency_ms") > F.col("max_latency_ms")).alias("p95_not_above_max"),
-    ).crossJoin(duplicated)
+    per_name = summary.groupBy("service_name").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("total_requests").isNull()).alias("_null_totals"),
+        F.count_if(F.col("p95_latency_ms") > F.col("max_latency_ms")).alias("_p95_above_max"),
+    )
+    sum_pass = per_name.agg(
+        F.coalesce(F.sum(F.when(F.col("service_name").isNull(), F.col("_rows"))), F.lit(0)).alias("not_null:service_name"),
+        F.coalesce(F.sum("_null_totals"), F.lit(0)).alias("not_null:total_requests"),
+        F.count_if(F.col("service_name").isNotNull() & (F.col("_rows") > 1)).alias("unique:service_name"),
+        F.coalesce(F.sum("_p95_above_max"), F.lit(0)).alias("p95_not_above_max"),
+    )
     sum_rows = _report_rows(
         sum_pass,
         "service_health_summary",

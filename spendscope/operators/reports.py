@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from spendscope.functions import rules
 from spendscope.functions.codes import is_client_error, is_server_error
 from spendscope.functions.numeric import half_away, safe_div
-from spendscope.operators.percentiles import approx_service_percentile, service_latency_stats
+from spendscope.operators.percentiles import service_latency_stats
 from spendscope.operators.staging import stage_logs
-from spendscope.schema import ANOMALY_COLUMNS, SUMMARY_COLUMNS
+from spendscope.schema import SUMMARY_COLUMNS
 
 
 def _rate_pct(count_col, total_col, places: int = 2):
@@ -191,26 +191,6 @@ def top_anomalies(enriched: DataFrame, k: int = 1, warn: float = 2.0, critical:
     )
 
 
-__all__ = [
-    "ANOMALY_COLUMNS",
-    "anomaly_feed",
-    "approx_latency_profile",
-    "approx_service_percentile",
-    "cost_anomalies",
-    "cost_latency_series",
-    "error_triage",
-    "health_breakdown",
-    "latency_profile",
-    "latency_tail_share",
-    "live_service_metrics",
-    "log_totals",
-    "service_health_summary",
-    "spend_overview",
-    "top_anomalies",
-    "z_score_floor",
-]
-
-
 # Reference SQL (DuckDB dialect) for the reports above, over views named
 # ``raw_logs`` and ``enriched`` (the output of ``enrich_logs``).  Rounding goes
 # through DECIMAL so that it is half away from zero on the decimal value.

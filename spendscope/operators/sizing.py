@@ -16,16 +16,6 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
-def measured(df: DataFrame) -> tuple[DataFrame, int]:
-    """Persist a small derived table and return it with its exact row count.
-
-    The table is kept in executor memory (spilling to disk); if an executor is lost
-    Spark recomputes the lost blocks from lineage.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return kept, kept.count()
-
-
 def join_small(
     big: DataFrame,
     small: DataFrame,

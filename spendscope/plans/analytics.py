@@ -16,7 +16,6 @@ from spendscope.operators import quality as Q
 from spendscope.operators import reports as R
 from spendscope.operators.sizing import materialize
 from spendscope.operators.staging import stage_logs
-from spendscope.schema import ENRICHED_BASIC_COLUMNS
 from spendscope.functions.codes import derived_log_level, estimated_cost
 from spendscope.sources import tables as TB
 from spendscope.sources import wire as W
@@ -261,6 +260,3 @@ def register_views_job(spark, data_dir):
 def run_saved_query_job(spark, data_dir, name: str = "latency_profile"):
     TB.register_views(raw_logs(spark, data_dir))
     return TB.run_saved_query(spark, name)
-
-
-__all__ = [name for name in dir() if name.endswith("_job")] + ["ENRICHED_BASIC_COLUMNS"]

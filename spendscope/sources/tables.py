@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.schema import LOG_COLUMNS, LOG_SCHEMA
+from spendscope.schema import LOG_SCHEMA
 from spendscope.sources.logs import conform_logs, read_parquet_tree
 
 LOG_TABLE_DDL = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in LOG_SCHEMA.fields)
@@ -101,15 +101,3 @@ def run_saved_query(spark: SparkSession, name: str, sql_dir: str = SAVED_QUERY_D
     """Run the saved SQL text ``<sql_dir>/<name>.sql`` against the registered views."""
     with open(os.path.join(sql_dir, f"{name}.sql"), encoding="utf-8") as fh:
         return spark.sql(fh.read())
-
-
-__all__ = [
-    "LOG_COLUMNS",
-    "append_logs",
-    "ensure_log_table",
-    "export_parquet",
-    "register_views",
-    "replace_logs",
-    "run_saved_query",
-    "sync_warehouse",
-]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.schema import WIRE_SCHEMA
-from spendscope.sources.wire import decode_log_events, valid_log_events
+from spendscope.sources.wire import decode_log_events
 
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
@@ -44,6 +44,3 @@ def valid_stream_events(stream: DataFrame) -> DataFrame:
         "memory_utilization",
         "estimated_cost_usd",
     )
-
-
-__all__ = ["read_log_stream", "valid_stream_events", "valid_log_events"]

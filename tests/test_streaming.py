@@ -7,7 +7,6 @@ import time
 import uuid
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
