@@ -4,19 +4,21 @@ A single aggregate over a (service, latency) histogram gives, per service, the r
 count, the time span, the latency count, sum and maximum, and exact latency
 percentiles.  The histogram spreads a hot service over many shuffle partitions,
 and its rows are bounded by the distinct latencies (two decimals), not by the
-number of requests.  The table is kept in memory and measured once; its totals
-(services, rows, largest service) decide broadcasts and task splits.
+number of requests.  The table is checkpointed (or, without a checkpoint folder,
+persisted) and measured once; its totals (services, rows, largest service) decide
+broadcasts and task splits.  A checkpointed table is a plain scan in later plans,
+so plans that read it in several branches can share their shuffles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.functions.numeric import safe_div
+from spendscope.operators.sizing import materialize
 
 
 class ServiceProfile:
@@ -48,7 +50,7 @@ class ServiceProfile:
         table = per_service.select(
             "*", safe_div(F.col("_latency_sum"), F.col("_latency_rows").cast("double")).alias("_latency_mean")
         ).drop("_latency_sum")
-        self.table = table.persist(StorageLevel.MEMORY_AND_DISK)
+        self.table = materialize(table)
         self.quantiles = quantiles
         totals = self.table.agg(
             F.count(F.lit(1)).alias("services"),

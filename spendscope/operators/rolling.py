@@ -15,16 +15,17 @@ service:
 2. **Chunks.**  Each service's span is cut into time chunks sized so that a chunk
    holds about ``chunk_rows`` rows on average; a hot service gets many chunks.  The
    chunk is a pure function of the row's values, so every pass over the input
-   agrees on it.  A second small aggregate counts rows per chunk, and a running
-   sum over the chunks of a service gives each chunk's first position.  Its size
-   is bounded by ``total_rows / chunk_rows + 2 * services`` rows, which is checked
+   agrees on it.  A small aggregate counts rows per chunk, and a running sum over
+   the chunks of a service gives each chunk's first position.  That table is
+   bounded by ``total_rows / chunk_rows + 2 * services`` rows, which is checked
    before it is broadcast.
-3. **Positions.**  A window partitioned by (service, chunk) numbers the rows of a
-   chunk in service order; adding the chunk's first position gives the row's
-   position in its service.
-4. **Blocks.**  Positions are cut into blocks of ``block_rows``; the last ``n - 1``
-   rows of each block are also sent to the next block, so every frame lies inside
-   one block, and a window partitioned by (service, block) computes it.
+3. **Frames in chunks.**  One shuffle by (service, chunk) numbers the rows of each
+   chunk and computes their frames within the chunk, which is already the whole
+   frame for all but the first ``n - 1`` rows of a chunk.
+4. **Chunk heads.**  Those first rows are recomputed from a small subset (the first
+   and last ``n - 1`` rows of every chunk, with their service positions) by a
+   window over positions, cut into blocks of ``block_rows`` positions that also
+   receive the ``n - 1`` positions before them.
 
 Spark's sliding row frame re-aggregates the frame for every row, so the sample
 deviation of equal costs is exactly 0.0 rather than a rounding residue.
@@ -68,18 +69,8 @@ def _with_chunk(df: DataFrame, profile: ServiceProfile, chunk_rows: int, max_bro
     return joined.select(*df.columns, chunk.alias("_chunk"))
 
 
-def service_positions(
-    df: DataFrame,
-    profile: ServiceProfile | None = None,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Add ``_pos``: the 0-based position of each row in its service's order."""
-    if profile is None:
-        profile = ServiceProfile(df)
-    chunk_rows = max(1, int(chunk_rows))
-    chunked = _with_chunk(df, profile, chunk_rows, max_broadcast_rows)
-
+def _chunk_starts(chunked: DataFrame) -> DataFrame:
+    """Per (service, chunk): its row count and the position of its first row in the service."""
     counts = chunked.groupBy(
         F.col("service_name").alias("_c_service"), F.col("_chunk").alias("_c_chunk")
     ).agg(F.count(F.lit(1)).alias("_c_rows"))
@@ -88,22 +79,94 @@ def service_positions(
         .orderBy(F.col("_c_chunk").asc_nulls_last())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    starts = counts.select(
-        "_c_service", "_c_chunk", F.coalesce(F.sum("_c_rows").over(earlier), F.lit(0)).alias("_c_start")
+    return counts.select(
+        "_c_service",
+        "_c_chunk",
+        "_c_rows",
+        F.coalesce(F.sum("_c_rows").over(earlier), F.lit(0)).alias("_c_start"),
     )
-    bound = profile.total_rows // chunk_rows + 2 * profile.services + 1
 
-    local = Window.partitionBy("service_name", "_chunk").orderBy(*service_order())
-    numbered = chunked.select("*", F.row_number().over(local).alias("_rn"))
-    positioned = join_small(
-        numbered,
+
+def _frame_stats(frame) -> list:
+    cost = F.col("estimated_cost_usd")
+    return [
+        F.avg(cost).over(frame).alias("_roll_mean"),
+        F.stddev_samp(cost).over(frame).alias("_roll_std"),
+        F.sum(cost).over(frame).alias("_roll_sum"),
+        F.count(cost).over(frame).alias("_roll_count"),
+    ]
+
+
+def split_rolling_cost_frame(
+    df: DataFrame,
+    n: int = DEFAULT_FRAME,
+    profile: ServiceProfile | None = None,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """The rolling frame with every task bounded by ``chunk_rows`` or ``block_rows`` rows.
+
+    One full shuffle, by (service, chunk), computes each row's in-chunk number and
+    its frame within the chunk; that frame is complete for every row with at least
+    ``n - 1`` predecessors in its chunk.  The first ``n - 1`` rows of each chunk
+    (heads) are completed from a small subset: the heads plus the last ``n - 1``
+    rows of each chunk (tails), at most ``2 (n - 1)`` rows per chunk.  Every row in
+    the frame of a head is in that subset, so a window over service positions,
+    cut into blocks that also receive the ``n - 1`` positions before them,
+    recomputes the heads exactly.  Both branches read the same shuffle output.
+    """
+    if profile is None:
+        profile = ServiceProfile(df)
+    chunk_rows = max(1, int(chunk_rows))
+    block = max(int(block_rows), n - 1, 1)
+    chunked = _with_chunk(df, profile, chunk_rows, max_broadcast_rows)
+    starts = _chunk_starts(chunked)
+    bound = profile.total_rows // chunk_rows + 2 * profile.services + 1
+    keyed = join_small(
+        chunked,
         starts,
-        numbered["service_name"].eqNullSafe(starts["_c_service"]) & numbered["_chunk"].eqNullSafe(starts["_c_chunk"]),
+        chunked["service_name"].eqNullSafe(starts["_c_service"]) & chunked["_chunk"].eqNullSafe(starts["_c_chunk"]),
         "inner",
         bound,
         max_broadcast_rows,
+    ).select(*df.columns, "_chunk", "_c_rows", "_c_start")
+
+    # The chunk's row count and first position are constant within a chunk; keeping
+    # them in the partition spec gives both branches the same shuffle input, so the
+    # shuffle by (service, chunk) is computed once and reused.
+    in_chunk = Window.partitionBy("service_name", "_chunk", "_c_rows", "_c_start").orderBy(*service_order())
+    rn = F.row_number().over(in_chunk)
+    complete = (
+        keyed.select(*df.columns, rn.alias("_rn"), *_frame_stats(in_chunk.rowsBetween(-(n - 1), 0)))
+        .where(F.col("_rn") >= F.lit(n))
+        .drop("_rn")
+    )
+
+    numbered = keyed.select("*", rn.alias("_rn"))
+    edges = numbered.where(
+        (F.col("_rn") < F.lit(n)) | (F.col("_rn") > F.col("_c_rows") - F.lit(n - 1))
+    ).select(
+        *df.columns,
+        (F.col("_c_start") + F.col("_rn") - F.lit(1)).alias("_pos"),
+        (F.col("_rn") < F.lit(n)).alias("_head"),
+    )
+    home = F.floor(F.col("_pos") / F.lit(block))
+    spill = (F.col("_pos") % F.lit(block)) >= F.lit(block - (n - 1))
+    blocks = F.when(spill, F.array(home, home + 1)).otherwise(F.array(home))
+    exploded = edges.select("*", F.explode(blocks).alias("_blk"), home.alias("_home"))
+    by_position = Window.partitionBy("service_name", "_blk").orderBy("_pos").rangeBetween(-(n - 1), 0)
+    heads = (
+        exploded.select(*df.columns, "_head", "_blk", "_home", *_frame_stats(by_position))
+        .where(F.col("_head") & (F.col("_blk") == F.col("_home")))
+        .drop("_head", "_blk", "_home")
+    )
+    # Fresh output names at the top of both branches leave the aliases below them
+    # redundant, so the two branches keep identical plans down to the shared shuffle.
+    out = [*df.columns, "_roll_mean", "_roll_std", "_roll_sum", "_roll_count"]
+    return complete.select(*[F.col(c).alias(c) for c in out]).unionByName(
+        heads.select(*[F.col(c).alias(c) for c in out])
     )
-    return positioned.select(*df.columns, (F.col("_c_start") + F.col("_rn") - F.lit(1)).alias("_pos"))
 
 
 def rolling_cost_frame(
@@ -124,39 +187,18 @@ def rolling_cost_frame(
 
     When the largest service fits in one block (at most ``block_rows`` rows) one
     window per service is already bounded and needs a single shuffle; larger
-    services are split into chunks and blocks.  ``split`` forces either plan.
+    services are split into chunks (:func:`split_rolling_cost_frame`).  ``split``
+    forces either plan.
     """
     if n < 1:
         raise ValueError("frame size must be at least 1")
-    block = max(int(block_rows), n - 1, 1)
     if profile is None:
         profile = ServiceProfile(df)
     if split is None:
-        split = profile.max_rows > block
+        split = profile.max_rows > max(int(block_rows), n - 1, 1)
     if not split:
         return plain_rolling_cost_frame(df, n)
-    positioned = service_positions(df, profile, chunk_rows, max_broadcast_rows)
-
-    home = F.floor(F.col("_pos") / F.lit(block))
-    spill = (F.col("_pos") % F.lit(block)) >= F.lit(block - (n - 1))
-    blocks = F.when(spill, F.array(home, home + 1)).otherwise(F.array(home))
-    exploded = positioned.select("*", F.explode(blocks).alias("_blk"))
-
-    frame = Window.partitionBy("service_name", "_blk").orderBy("_pos").rowsBetween(-(n - 1), 0)
-    cost = F.col("estimated_cost_usd")
-    return (
-        exploded.select(
-            *df.columns,
-            "_blk",
-            F.floor(F.col("_pos") / F.lit(block)).alias("_home"),
-            F.avg(cost).over(frame).alias("_roll_mean"),
-            F.stddev_samp(cost).over(frame).alias("_roll_std"),
-            F.sum(cost).over(frame).alias("_roll_sum"),
-            F.count(cost).over(frame).alias("_roll_count"),
-        )
-        .where(F.col("_blk") == F.col("_home"))
-        .drop("_blk", "_home")
-    )
+    return split_rolling_cost_frame(df, n, profile, chunk_rows, block_rows, max_broadcast_rows)
 
 
 def plain_rolling_cost_frame(df: DataFrame, n: int = DEFAULT_FRAME) -> DataFrame:
