@@ -26,17 +26,24 @@ class ServiceProfile:
 
     ``table`` has one row per service with ``_svc`` (the exact service name, NULL
     included), ``_rows``, ``_start``, ``_end``, ``_latency_rows``,
-    ``_latency_mean``, ``_latency_max`` and one column per requested quantile.
+    ``_latency_mean``, ``_latency_max``, the count and cost range of rows without
+    a timestamp (``_untimed_rows``, ``_untimed_cost_min``, ``_untimed_cost_max``)
+    and one column per requested quantile.
     ``services``, ``total_rows`` and ``max_rows`` are measured on the driver.
     """
 
     def __init__(self, staged: DataFrame, quantiles: Mapping[str, float] | None = None):
         quantiles = dict(quantiles or {})
+        untimed = F.col("timestamp").isNull()
+        untimed_cost = F.when(untimed, F.col("estimated_cost_usd"))
         hist = staged.groupBy("service_name", "response_ms").agg(
             F.count(F.lit(1)).alias("_n"),
             F.min("timestamp").alias("_t0"),
             F.max("timestamp").alias("_t1"),
             F.sum("response_ms").alias("_s"),
+            F.count_if(untimed).alias("_u"),
+            F.min(untimed_cost).alias("_u0"),
+            F.max(untimed_cost).alias("_u1"),
         )
         per_service = hist.groupBy(F.col("service_name").alias("_svc")).agg(
             F.sum("_n").alias("_rows"),
@@ -45,6 +52,9 @@ class ServiceProfile:
             F.sum(F.when(F.col("response_ms").isNotNull(), F.col("_n"))).alias("_latency_rows"),
             F.sum("_s").alias("_latency_sum"),
             F.max("response_ms").alias("_latency_max"),
+            F.sum("_u").alias("_untimed_rows"),
+            F.min("_u0").alias("_untimed_cost_min"),
+            F.max("_u1").alias("_untimed_cost_max"),
             *[F.percentile("response_ms", q, F.col("_n")).alias(name) for name, q in quantiles.items()],
         )
         table = per_service.select(

@@ -53,7 +53,15 @@ def service_order() -> list:
 
 
 def _with_chunk(df: DataFrame, profile: ServiceProfile, chunk_rows: int, max_broadcast_rows: int) -> DataFrame:
-    spans = profile.table.select("_svc", "_rows", "_start", "_end")
+    """Add ``_chunk``: ordered ranges of the service order holding about ``chunk_rows`` rows.
+
+    Timed rows are cut by time; rows without a timestamp come after them in the
+    service order, sorted by cost, so they are cut by cost into chunks numbered
+    after the last time chunk.  Rows with neither share the last (NULL) chunk.
+    """
+    spans = profile.table.select(
+        "_svc", "_rows", "_start", "_end", "_untimed_rows", "_untimed_cost_min", "_untimed_cost_max"
+    )
     joined = join_small(
         df,
         spans,
@@ -62,11 +70,24 @@ def _with_chunk(df: DataFrame, profile: ServiceProfile, chunk_rows: int, max_bro
         profile.services,
         max_broadcast_rows,
     )
+    timed_rows = F.col("_rows") - F.col("_untimed_rows")
     span_us = F.timestamp_diff("MICROSECOND", F.col("_start"), F.col("_end")) + F.lit(1)
-    width = F.greatest(F.lit(1), F.ceil(span_us * F.lit(float(chunk_rows)) / F.col("_rows")).cast("long"))
+    width = F.greatest(F.lit(1), F.ceil(span_us * F.lit(float(chunk_rows)) / F.greatest(timed_rows, F.lit(1))).cast("long"))
     offset_us = F.timestamp_diff("MICROSECOND", F.col("_start"), F.col("timestamp"))
-    chunk = F.floor(offset_us / width)
-    return joined.select(*df.columns, chunk.alias("_chunk"))
+    last_time_chunk = F.coalesce(F.floor((span_us - F.lit(1)) / width), F.lit(-1))
+
+    cost_span = F.col("_untimed_cost_max") - F.col("_untimed_cost_min")
+    cost_chunks = F.greatest(F.lit(1), F.ceil(F.col("_untimed_rows") / F.lit(float(chunk_rows))))
+    cost_width = F.when(cost_span > 0, cost_span / cost_chunks)
+    cost_chunk = F.coalesce(
+        F.least(F.floor((F.col("estimated_cost_usd") - F.col("_untimed_cost_min")) / cost_width), cost_chunks - 1),
+        F.lit(0),
+    )
+    chunk = (
+        F.when(F.col("timestamp").isNotNull(), F.floor(offset_us / width))
+        .when(F.col("estimated_cost_usd").isNotNull(), last_time_chunk + F.lit(1) + cost_chunk)
+    )
+    return joined.select(*df.columns, chunk.cast("long").alias("_chunk"))
 
 
 def _chunk_starts(chunked: DataFrame) -> DataFrame:

@@ -202,3 +202,14 @@ def test_no_python_in_enrichment_plan(spark):
     df = E.enrich_logs(narrow(spark, planted_spike_rows()))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_untimed_rows_split_by_cost(spark):
+    # Many rows without a timestamp: they are ordered by cost after the timed rows.
+    timed = series("svc", [0.0004, 0.0005, 0.0006] * 20)
+    untimed = [(None, "svc", "INFO", 200, 10.0, 0.0001 * (i % 37)) for i in range(300)]
+    untimed += [(None, "svc", "INFO", 200, 10.0, None)] * 5
+    staged = narrow(spark, timed + untimed)
+    plain = _rolled(RL.plain_rolling_cost_frame(staged))
+    fast = _rolled(RL.rolling_cost_frame(staged, chunk_rows=11, block_rows=60, split=True))
+    assert diff_tables(fast, plain, fast.columns).count() == 0
