@@ -205,10 +205,10 @@ def health_status(logs: DataFrame, opts: EnrichOptions = DEFAULTS) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over a view named ``raw_logs``.  It states what the
+# DuckDB SQL over a view named ``raw_logs``, stating what the
 # operators above return with a plain per-service window, and tests compare the
-# distributed plans with it.  Rounding goes through DECIMAL so that it is half away
-# from zero on the decimal value, as Spark's ``round`` is.
+# distributed plans with it.  Rounding first fixes the value to 9 decimals and then
+# rounds half away from zero, as ``half_away`` does.
 ENRICHED_REQUESTS_SQL = """
 WITH s AS (
   SELECT timestamp, service_name, log_level, http_status, response_ms, estimated_cost_usd FROM raw_logs

@@ -191,9 +191,10 @@ def top_anomalies(enriched: DataFrame, k: int = 1, warn: float = 2.0, critical:
     )
 
 
-# Reference SQL (DuckDB dialect) for the reports above, over views named
-# ``raw_logs`` and ``enriched`` (the output of ``enrich_logs``).  Rounding goes
-# through DECIMAL so that it is half away from zero on the decimal value.
+# DuckDB SQL stating what the reports above return, over views named
+# ``raw_logs`` and ``enriched`` (the output of ``enrich_logs``).  Rounding first
+# fixes the value to 9 decimals and then rounds half away from zero, as
+# ``half_away`` does.
 LIVE_SERVICE_METRICS_SQL = """
 SELECT service_name,
        count(*) AS total_requests,

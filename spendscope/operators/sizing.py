@@ -34,12 +34,17 @@ def materialize(df: DataFrame) -> DataFrame:
 
     With a checkpoint folder configured for the session (``spark.checkpoint.dir``
     on a cluster) the rows are checkpointed there, which cuts the lineage and
-    survives the loss of executors.  Without one they are persisted, and lost
-    blocks are recomputed from lineage.
+    survives the loss of executors; they are persisted first so that writing the
+    checkpoint reads them back instead of computing them a second time.  Without
+    a checkpoint folder they are persisted, and lost blocks are recomputed from
+    lineage.
     """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+        saved = kept.checkpoint(eager=True)
+        kept.unpersist()
+        return saved
+    return kept
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

@@ -12,11 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from spendscope.operators import enrich as E
+from spendscope.operators import producer as P
 from spendscope.operators import quality as Q
 from spendscope.operators import reports as R
 from spendscope.operators.sizing import materialize
 from spendscope.operators.staging import stage_logs
-from spendscope.functions.codes import derived_log_level, estimated_cost
 from spendscope.sources import tables as TB
 from spendscope.sources import wire as W
 from spendscope.sources.logs import read_log_table, scan_logs
@@ -243,13 +243,11 @@ def encode_log_events_job(spark, data_dir):
 
 
 def derive_log_level_job(spark, data_dir):
-    return raw_logs(spark, data_dir).select("http_status", derived_log_level().alias("log_level"))
+    return P.derive_log_level(raw_logs(spark, data_dir))
 
 
 def estimate_request_cost_job(spark, data_dir):
-    return raw_logs(spark, data_dir).select(
-        "cpu_utilization", "memory_utilization", "response_ms", estimated_cost().alias("estimated_cost_usd")
-    )
+    return P.estimate_request_cost(raw_logs(spark, data_dir))
 
 
 # Views and saved SQL.

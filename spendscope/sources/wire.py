@@ -180,6 +180,16 @@ def rejected_log_events(df: DataFrame, value_col: str = "value", id_col: str = "
     )
 
 
+def validate_log_events(df: DataFrame, value_col: str = "value", id_col: str = "delivery_id") -> tuple[DataFrame, DataFrame]:
+    """Split messages into (valid log rows, rejected deliveries with a reason).
+
+    Both come from one decoding; an absent timestamp takes the current time.
+    """
+    decoded = decode_log_events(df, value_col, (id_col,))
+    rejected = decoded.where(~F.col("is_valid")).select(id_col, F.col(value_col).alias("value"), "reason")
+    return valid_log_events(decoded), rejected
+
+
 def valid_log_events(decoded: DataFrame, now: Column | None = None) -> DataFrame:
     """Valid events of a decoded frame as log rows; an absent timestamp takes ``now`` (UTC wall clock)."""
     if now is None:

@@ -188,7 +188,7 @@ def test_distributed_frame_equals_plain_window(spark, odd_dir):
 
 
 @pytest.mark.parametrize("folder,split", [("sf0.01", True), ("sf0.01", None), ("odd", True)])
-def test_matches_reference_sql(spark, data_dir, odd_dir, folder, split):
+def test_matches_duckdb_sql(spark, data_dir, odd_dir, folder, split):
     path = odd_dir if folder == "odd" else os.path.join(data_dir, folder)
     con = duckdb.connect()
     con.execute(f"CREATE VIEW raw_logs AS SELECT * FROM '{path}/raw_logs.parquet'")

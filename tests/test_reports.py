@@ -1,4 +1,4 @@
-"""Roll-ups and feeds against their reference SQL, plus order and edge cases."""
+"""Roll-ups and feeds against their DuckDB SQL, plus order and edge cases."""
 
 from __future__ import annotations
 

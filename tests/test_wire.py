@@ -108,3 +108,10 @@ def test_every_delivery_is_ingested_or_rejected(spark, odd_dir, folder):
     rejected = W.rejected_log_events(wire).count()
     assert valid + rejected == total
     assert rejected > 0
+
+
+def test_validate_splits_valid_and_rejected(spark):
+    values = ['{"timestamp": "2026-09-14T00:00:00Z", ' + FIELDS + "}", "not json", "{" + FIELDS + "}"]
+    valid, rejected = W.validate_log_events(_msgs(spark, values))
+    assert valid.count() == 2
+    assert [r.delivery_id for r in rejected.collect()] == [1]
