@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendscope.functions.clock import utc_now
 from spendscope.operators.sizing import spread
 from spendscope.schema import LOG_COLUMNS
 
@@ -193,7 +194,7 @@ def validate_log_events(df: DataFrame, value_col: str = "value", id_col: str = "
 def valid_log_events(decoded: DataFrame, now: Column | None = None) -> DataFrame:
     """Valid events of a decoded frame as log rows; an absent timestamp takes ``now`` (UTC wall clock)."""
     if now is None:
-        now = F.current_timestamp().cast("timestamp_ntz")
+        now = utc_now(decoded.sparkSession)
     ts = F.when(F.col("timestamp_absent"), now).otherwise(F.col("timestamp"))
     return decoded.where(F.col("is_valid")).select(ts.alias("timestamp"), *LOG_COLUMNS[1:])
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendscope.functions.clock import utc_now
 from spendscope.schema import WIRE_SCHEMA
 from spendscope.sources.wire import decode_log_events
 
@@ -31,7 +32,7 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 def valid_stream_events(stream: DataFrame) -> DataFrame:
     """Valid events of a message stream, keeping ``delivery_id``; an absent timestamp takes processing time."""
     decoded = decode_log_events(stream, "value", ("delivery_id",))
-    now = F.current_timestamp().cast("timestamp_ntz")
+    now = utc_now(stream.sparkSession)
     ts = F.when(F.col("timestamp_absent"), now).otherwise(F.col("timestamp"))
     return decoded.where(F.col("is_valid")).select(
         "delivery_id",

@@ -115,3 +115,17 @@ def test_validate_splits_valid_and_rejected(spark):
     valid, rejected = W.validate_log_events(_msgs(spark, values))
     assert valid.count() == 2
     assert [r.delivery_id for r in rejected.collect()] == [1]
+
+
+def test_absent_timestamp_takes_utc_now(spark):
+    from datetime import timezone
+
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    decoded = W.decode_log_events(_msgs(spark, ["{" + FIELDS + "}"]))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        got = W.valid_log_events(decoded).collect()[0].timestamp
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert abs((got - now).total_seconds()) < 120
