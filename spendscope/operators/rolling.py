@@ -109,15 +109,21 @@ def _chunk_starts(chunked: DataFrame) -> DataFrame:
 
 
 def _frame_stats(frame) -> list:
+    """Frame sum, count and sample deviation of the cost, computed in one window pass."""
     cost = F.col("estimated_cost_usd")
     return [
-        F.avg(cost).over(frame).alias("_roll_mean"),
         F.stddev_samp(cost).over(frame).alias("_roll_std"),
         F.sum(cost).over(frame).alias("_roll_sum"),
         F.count(cost).over(frame).alias("_roll_count"),
     ]
 
 
+def _with_mean(df: DataFrame) -> DataFrame:
+    """Add the frame mean; Spark's average of doubles is exactly the sum over the count."""
+    mean = F.try_divide(F.col("_roll_sum"), F.col("_roll_count").cast("double"))
+    return df.withColumn("_roll_mean", mean)
+
+
 def split_rolling_cost_frame(
     df: DataFrame,
     n: int = DEFAULT_FRAME,
@@ -184,10 +190,11 @@ def split_rolling_cost_frame(
     )
     # Fresh output names at the top of both branches leave the aliases below them
     # redundant, so the two branches keep identical plans down to the shared shuffle.
-    out = [*df.columns, "_roll_mean", "_roll_std", "_roll_sum", "_roll_count"]
-    return complete.select(*[F.col(c).alias(c) for c in out]).unionByName(
+    out = [*df.columns, "_roll_std", "_roll_sum", "_roll_count"]
+    both = complete.select(*[F.col(c).alias(c) for c in out]).unionByName(
         heads.select(*[F.col(c).alias(c) for c in out])
     )
+    return _with_mean(both)
 
 
 def rolling_cost_frame(
@@ -223,16 +230,10 @@ def rolling_cost_frame(
 
 
 def plain_rolling_cost_frame(df: DataFrame, n: int = DEFAULT_FRAME) -> DataFrame:
-    """The same statistics with one window per service: simple, but one task per service.
+    """The same statistics with one window per service: one shuffle, one task per service.
 
-    Kept as the textbook formulation that tests compare :func:`rolling_cost_frame` with.
+    Used while every service fits in one block, and the textbook formulation the
+    split plan is tested against.
     """
     frame = Window.partitionBy("service_name").orderBy(*service_order()).rowsBetween(-(n - 1), 0)
-    cost = F.col("estimated_cost_usd")
-    return df.select(
-        *df.columns,
-        F.avg(cost).over(frame).alias("_roll_mean"),
-        F.stddev_samp(cost).over(frame).alias("_roll_std"),
-        F.sum(cost).over(frame).alias("_roll_sum"),
-        F.count(cost).over(frame).alias("_roll_count"),
-    )
+    return _with_mean(df.select(*df.columns, *_frame_stats(frame)))
