@@ -8,7 +8,7 @@ each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions import rules
@@ -137,6 +137,36 @@ def cost_latency_series(logs: DataFrame, bucket: str = "hour") -> DataFrame:
     )
 
 
+def service_cost_trend(logs: DataFrame) -> DataFrame:
+    """Per service and day: requests, spend, unit cost and the change in spend from the service's previous active day.
+
+    The window runs over the day-level aggregate, so it sees one row per service
+    and day, never the requests themselves.
+    """
+    total = F.count(F.lit(1))
+    cost_sum = F.sum("estimated_cost_usd")
+    daily = (
+        stage_logs(logs)
+        .groupBy("service_name", F.to_date("timestamp").alias("day"))
+        .agg(
+            total.alias("total_requests"),
+            cost_sum.alias("_cost"),
+            half_away(safe_div(cost_sum, total.cast("double")) * F.lit(1000.0), 4).alias("unit_cost_per_1k_req_usd"),
+        )
+    )
+    by_day = Window.partitionBy("service_name").orderBy(F.col("day").asc_nulls_last())
+    previous = F.lag("_cost").over(by_day)
+    return daily.select(
+        "service_name",
+        "day",
+        "total_requests",
+        half_away("_cost", 6).alias("total_cost_usd"),
+        "unit_cost_per_1k_req_usd",
+        half_away(previous, 6).alias("previous_day_cost_usd"),
+        half_away(safe_div(F.lit(100.0) * (F.col("_cost") - previous), previous), 2).alias("cost_change_pct"),
+    )
+
+
 def error_triage(logs: DataFrame) -> DataFrame:
     """Per service: client (4xx) and server (5xx) error counts and rates."""
     total = F.count(F.lit(1))
@@ -295,3 +325,19 @@ ORDER BY cost_z_score DESC, timestamp ASC NULLS LAST, service_name ASC NULLS LAS
          http_status ASC NULLS LAST, estimated_cost_usd ASC NULLS LAST
 LIMIT 1
 """
+
+SERVICE_COST_TREND_SQL = """
+WITH d AS (
+  SELECT service_name, CAST(timestamp AS DATE) AS day, count(*) AS total_requests,
+         sum(estimated_cost_usd) AS cost
+  FROM raw_logs GROUP BY service_name, CAST(timestamp AS DATE)
+), l AS (
+  SELECT *, lag(cost) OVER (PARTITION BY service_name ORDER BY day ASC NULLS LAST) AS prev FROM d
+)
+SELECT service_name, day, total_requests,
+       CAST(round(CAST(cost AS DECIMAL(38, 9)), 6) AS DOUBLE) AS total_cost_usd,
+       CAST(round(CAST(cost / total_requests * 1000 AS DECIMAL(38, 9)), 4) AS DOUBLE) AS unit_cost_per_1k_req_usd,
+       CAST(round(CAST(prev AS DECIMAL(38, 9)), 6) AS DOUBLE) AS previous_day_cost_usd,
+       CAST(round(CAST(100.0 * (cost - prev) / nullif(prev, 0) AS DECIMAL(38, 9)), 2) AS DOUBLE) AS cost_change_pct
+FROM l
+"""

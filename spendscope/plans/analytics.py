@@ -155,6 +155,10 @@ def cost_latency_series_job(spark, data_dir):
     return R.cost_latency_series(raw_logs(spark, data_dir))
 
 
+def service_cost_trend_job(spark, data_dir):
+    return R.service_cost_trend(raw_logs(spark, data_dir))
+
+
 def error_triage_job(spark, data_dir):
     return R.error_triage(raw_logs(spark, data_dir))
 

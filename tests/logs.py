@@ -1,4 +1,4 @@
-"""Small log tables built by the tests."""
+"""Small log tables built by the tests; every row is made up for the tests."""
 
 from __future__ import annotations
 

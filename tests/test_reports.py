@@ -20,6 +20,7 @@ RAW_REPORTS = {
     "log_totals": (R.log_totals, R.LOG_TOTALS_SQL),
     "cost_latency_series": (R.cost_latency_series, R.COST_LATENCY_SERIES_SQL),
     "error_triage": (R.error_triage, R.ERROR_TRIAGE_SQL),
+    "service_cost_trend": (R.service_cost_trend, R.SERVICE_COST_TREND_SQL),
 }
 ENRICHED_REPORTS = {
     "service_health_summary": (R.service_health_summary, R.SERVICE_HEALTH_SUMMARY_SQL),

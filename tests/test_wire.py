@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spendscope.sources import wire as W
 from spendscope.sources.logs import read_log_table
 
+# Wire messages below, valid and corrupted alike, are made up for the tests.
 FIELDS = '"service_name": "api", "log_level": "INFO", "http_status": 200, "response_ms": 12.0, "cpu_utilization": 20.0, "memory_utilization": 40.0, "estimated_cost_usd": 0.0002'
 
 
