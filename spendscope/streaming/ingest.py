@@ -7,10 +7,18 @@ reason.  The log table is shared with batch loads, so the stream writes it with
 added by other writers.
 
 ``foreachBatch`` is at-least-once: after a driver restart Spark re-runs the last
-batch whose commit was not logged.  Every finished batch leaves a marker under
-the checkpoint, and a batch that already has one is skipped, so a restart neither
-loses nor repeats deliveries.  Task and executor failures are retried inside the
-write job by Spark's commit protocol.
+batch whose commit was not logged.  Each batch is therefore published in steps
+that can all be repeated:
+
+1. the batch's valid rows are written to a staging folder under the checkpoint,
+   named by batch id (skipped when that write already completed), and its
+   rejected deliveries overwrite the batch's own quarantine folder;
+2. the staged Parquet files are renamed into the table's folder under names
+   derived from the batch id, skipping files already moved;
+3. a marker for the batch is written, and a batch with a marker is skipped.
+
+A restart after a failure at any step completes the batch without duplicating
+or losing rows.  Task and executor failures are retried inside each write job.
 """
 
 from __future__ import annotations
@@ -20,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendscope.sources.tables import append_logs, ensure_log_table
+from spendscope.sources.logs import conform_logs
+from spendscope.sources.tables import ensure_log_table
 from spendscope.sources.wire import decode_log_events, valid_log_events
 
 
@@ -30,31 +39,58 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def _marker(checkpoint: str, batch_id: int) -> str:
-    return f"{checkpoint.rstrip('/')}/sink-commits/{batch_id}"
-
-
-def _has_marker(spark: SparkSession, path: str) -> bool:
+def _exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))
 
 
-def _write_marker(spark: SparkSession, path: str) -> None:
+def _touch(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     fs.create(p, True).close()
 
 
-def ingest_batch(batch: DataFrame, table: str, rejected_path: str | None = None) -> None:
-    """Decode one batch of wire messages, append the valid events, quarantine the rest."""
-    decoded = decode_log_events(batch, "value", ("delivery_id",)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if rejected_path:
-            decoded.where(~F.col("is_valid")).select("delivery_id", "value", "reason").write.mode("append").parquet(
-                rejected_path
-            )
-        append_logs(valid_log_events(decoded), table)
-    finally:
-        decoded.unpersist()
+def table_location(spark: SparkSession, table: str) -> str:
+    """The storage folder of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location").collect()
+    if not rows:
+        raise ValueError(f"table {table} has no storage location")
+    return rows[0]["data_type"]
+
+
+def _publish(spark: SparkSession, staged: str, target_dir: str, batch_id: int) -> None:
+    """Move the staged Parquet files into ``target_dir`` under batch-derived names."""
+    fs, src = _fs_path(spark, staged)
+    jvm = spark._jvm
+    for status in fs.listStatus(src):
+        name = status.getPath().getName()
+        if not name.endswith(".parquet"):
+            continue
+        target = jvm.org.apache.hadoop.fs.Path(f"{target_dir.rstrip('/')}/ingest-{batch_id:012d}-{name}")
+        if not fs.exists(target):
+            fs.rename(status.getPath(), target)
+
+
+def ingest_batch(batch: DataFrame, batch_id: int, table: str, checkpoint: str, rejected_path: str | None = None) -> None:
+    """Publish one micro-batch of wire messages into ``table``; safe to repeat for the same batch."""
+    spark = batch.sparkSession
+    root = checkpoint.rstrip("/")
+    marker = f"{root}/sink-commits/{batch_id}"
+    if _exists(spark, marker):
+        return
+    staged = f"{root}/sink-staging/{batch_id}"
+    if not _exists(spark, f"{staged}/_SUCCESS"):
+        decoded = decode_log_events(batch, "value", ("delivery_id",)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if rejected_path:
+                decoded.where(~F.col("is_valid")).select("delivery_id", "value", "reason").write.mode(
+                    "overwrite"
+                ).parquet(f"{rejected_path.rstrip('/')}/batch_id={batch_id}")
+            conform_logs(valid_log_events(decoded)).write.mode("overwrite").parquet(staged)
+        finally:
+            decoded.unpersist()
+    _publish(spark, staged, table_location(spark, table), batch_id)
+    _touch(spark, marker)
+    spark.catalog.refreshTable(table)
 
 
 def ingest_log_stream(
@@ -77,11 +113,7 @@ def ingest_log_stream(
     ensure_log_table(spark, table)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        marker = _marker(checkpoint, batch_id)
-        if _has_marker(spark, marker):
-            return
-        ingest_batch(batch, table, rejected_path)
-        _write_marker(spark, marker)
+        ingest_batch(batch, batch_id, table, checkpoint, rejected_path)
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if query_name:

@@ -112,3 +112,29 @@ def test_frame_statistics_exact_zero():
     assert std[0] == 0.0 and std[1] > 0
     mean, std = frame_statistics(np.array([]), np.array([1.0]), 50)
     assert np.isnan(std[0]) and mean[0] == 1.0
+
+
+def test_batch_repeated_after_a_crash_is_published_once(spark, wire, tmp_path, monkeypatch):
+    from spendscope.streaming import ingest as I
+
+    db = f"c_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tmp_path / db}'")
+    table, cp = f"{db}.logs", str(tmp_path / "cp")
+    I.ensure_log_table(spark, table)
+    batch = wire.limit(500)
+    expected = W.decode_log_events(batch).where("is_valid").count()
+
+    real_touch = I._touch
+
+    def crash(*args):
+        raise RuntimeError("simulated driver failure before the batch marker")
+
+    monkeypatch.setattr(I, "_touch", crash)
+    with pytest.raises(RuntimeError):
+        I.ingest_batch(batch, 7, table, cp, str(tmp_path / "rej"))
+    monkeypatch.setattr(I, "_touch", real_touch)
+    I.ingest_batch(batch, 7, table, cp, str(tmp_path / "rej"))
+    I.ingest_batch(batch, 7, table, cp, str(tmp_path / "rej"))
+    spark.catalog.refreshTable(table)
+    assert spark.table(table).count() == expected
+    assert spark.read.parquet(str(tmp_path / "rej")).count() == 500 - expected
