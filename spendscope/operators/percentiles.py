@@ -84,13 +84,3 @@ def service_percentile(staged: DataFrame, q: float, out_col: str, max_broadcast_
     """The six staged columns plus the service's exact percentile, rounded to 2 places."""
     joined, _ = attach_service_percentile(staged, q, "_pct", max_broadcast_rows)
     return joined.select(*staged.columns, half_away("_pct", 2).alias(out_col))
-
-
-def approx_service_percentile(staged: DataFrame, q: float, accuracy: int = 10_000) -> DataFrame:
-    """Per service, an approximate q-th latency percentile that is one of the observed values.
-
-    ``percentile_approx`` keeps a bounded sketch per group and merges sketches
-    map-side, so it suits inputs too large for exact histograms.  Its rank error
-    is at most n / accuracy.
-    """
-    return staged.groupBy("service_name").agg(F.percentile_approx("response_ms", q, accuracy).alias("_approx"))
