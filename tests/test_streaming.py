@@ -138,3 +138,19 @@ def test_batch_repeated_after_a_crash_is_published_once(spark, wire, tmp_path, m
     spark.catalog.refreshTable(table)
     assert spark.table(table).count() == expected
     assert spark.read.parquet(str(tmp_path / "rej")).count() == 500 - expected
+
+
+def test_drain_commits_what_is_available(spark, wire, tmp_path):
+    from spendscope.streaming.ingest import drain
+
+    db = f"d_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tmp_path / db}'")
+    table, landing = f"{db}.logs", str(tmp_path / "landing")
+    part = wire.limit(800)
+    _land(spark, part, landing, 2)
+    q = ingest_log_stream(
+        read_log_stream(spark, landing, 1), table, str(tmp_path / "cp"), available_now=False, processing_time="1 second"
+    )
+    drain(q)
+    spark.catalog.refreshTable(table)
+    assert spark.table(table).count() == W.decode_log_events(part).where("is_valid").count()
