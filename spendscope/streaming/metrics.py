@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spendscope.functions.codes import is_client_error, is_server_error
 from spendscope.functions.numeric import half_away, safe_div
 
 STATE_COLUMNS = ["service_name", "total_requests", "latency_sum", "latency_count", "cost_sum", "cost_count"]
@@ -59,3 +60,50 @@ def stream_service_metrics(events: DataFrame, snapshot_path: str, checkpoint: st
 def read_service_metrics(spark: SparkSession, snapshot_path: str) -> DataFrame:
     """The current live metrics from a snapshot written by :func:`stream_service_metrics`."""
     return metrics_from_state(spark.read.parquet(snapshot_path))
+
+
+TRIAGE_COLUMNS = ["service_name", "total_requests", "client_errors", "server_errors"]
+
+
+def error_triage_state(events: DataFrame) -> DataFrame:
+    """Running per-service request, 4xx and 5xx counts of a stream of valid events."""
+    return events.groupBy("service_name").agg(
+        F.count(F.lit(1)).alias("total_requests"),
+        F.count_if(is_client_error()).alias("client_errors"),
+        F.count_if(is_server_error()).alias("server_errors"),
+    )
+
+
+def triage_from_state(state: DataFrame) -> DataFrame:
+    """Published error triage from the running counts."""
+    total = F.col("total_requests").cast("double")
+    return state.select(
+        "service_name",
+        F.col("total_requests").cast("bigint").alias("total_requests"),
+        F.col("client_errors").cast("bigint").alias("client_errors"),
+        F.col("server_errors").cast("bigint").alias("server_errors"),
+        half_away(safe_div(F.lit(100.0) * F.col("client_errors"), total), 2).alias("client_error_rate_pct"),
+        half_away(safe_div(F.lit(100.0) * F.col("server_errors"), total), 2).alias("server_error_rate_pct"),
+    )
+
+
+def stream_error_triage(events: DataFrame, snapshot_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the live error triage; after each batch ``snapshot_path`` holds the current counts."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.select(*TRIAGE_COLUMNS).write.mode("overwrite").parquet(snapshot_path)
+
+    writer = (
+        error_triage_state(events)
+        .writeStream.outputMode("complete")
+        .foreachBatch(publish)
+        .option("checkpointLocation", checkpoint)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_error_triage(spark: SparkSession, snapshot_path: str) -> DataFrame:
+    """The current live error triage from a snapshot written by :func:`stream_error_triage`."""
+    return triage_from_state(spark.read.parquet(snapshot_path))

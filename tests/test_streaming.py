@@ -16,7 +16,12 @@ from spendscope.schema import LOG_COLUMNS
 from spendscope.sources import wire as W
 from spendscope.streaming.anomalies import frame_statistics, stream_cost_anomalies
 from spendscope.streaming.ingest import ingest_log_stream
-from spendscope.streaming.metrics import read_service_metrics, stream_service_metrics
+from spendscope.streaming.metrics import (
+    read_error_triage,
+    read_service_metrics,
+    stream_error_triage,
+    stream_service_metrics,
+)
 from spendscope.streaming.source import read_log_stream, valid_stream_events
 
 
@@ -154,3 +159,13 @@ def test_drain_commits_what_is_available(spark, wire, tmp_path):
     drain(q)
     spark.catalog.refreshTable(table)
     assert spark.table(table).count() == W.decode_log_events(part).where("is_valid").count()
+
+
+def test_stream_error_triage_equals_batch(spark, wire, tmp_path):
+    landing = str(tmp_path / "landing")
+    _land(spark, wire, landing, 3)
+    events = valid_stream_events(read_log_stream(spark, landing, 1))
+    stream_error_triage(events, str(tmp_path / "snap"), str(tmp_path / "cp")).awaitTermination()
+    got = read_error_triage(spark, str(tmp_path / "snap"))
+    want = R.error_triage(W.valid_log_events(W.decode_log_events(wire)))
+    assert diff_tables(got, want, want.columns).count() == 0
