@@ -62,11 +62,13 @@ def _with_chunk(df: DataFrame, profile: ServiceProfile, chunk_rows: int, max_bro
     spans = profile.table.select(
         "_svc", "_rows", "_start", "_end", "_untimed_rows", "_untimed_cost_min", "_untimed_cost_max"
     )
+    # A left join keeps rows of a service the profile has not seen (a table that
+    # grew after profiling): they share one chunk and are still ordered correctly.
     joined = join_small(
         df,
         spans,
         df["service_name"].eqNullSafe(spans["_svc"]),
-        "inner",
+        "left",
         profile.services,
         max_broadcast_rows,
     )
@@ -84,7 +86,8 @@ def _with_chunk(df: DataFrame, profile: ServiceProfile, chunk_rows: int, max_bro
         F.lit(0),
     )
     chunk = (
-        F.when(F.col("timestamp").isNotNull(), F.floor(offset_us / width))
+        F.when(F.col("_svc").isNull() & F.col("_rows").isNull(), F.lit(0))
+        .when(F.col("timestamp").isNotNull(), F.floor(offset_us / width))
         .when(F.col("estimated_cost_usd").isNotNull(), last_time_chunk + F.lit(1) + cost_chunk)
     )
     return joined.select(*df.columns, chunk.cast("long").alias("_chunk"))

@@ -213,3 +213,14 @@ def test_untimed_rows_split_by_cost(spark):
     plain = _rolled(RL.plain_rolling_cost_frame(staged))
     fast = _rolled(RL.rolling_cost_frame(staged, chunk_rows=11, block_rows=60, split=True))
     assert diff_tables(fast, plain, fast.columns).count() == 0
+
+
+def test_rows_of_unprofiled_services_are_kept(spark):
+    from spendscope.operators.profile import ServiceProfile
+
+    first = narrow(spark, series("known", [0.0004, 0.0005] * 30))
+    profile = ServiceProfile(first)
+    grown = narrow(spark, series("known", [0.0004, 0.0005] * 30) + series("new", [0.0001, 0.0003] * 10))
+    plain = _rolled(RL.plain_rolling_cost_frame(grown))
+    fast = _rolled(RL.rolling_cost_frame(grown, profile=profile, chunk_rows=7, block_rows=13, split=True))
+    assert diff_tables(fast, plain, fast.columns).count() == 0
