@@ -13,7 +13,8 @@ service:
 1. **Spans.**  The service profile (:mod:`spendscope.operators.profile`) gives each
    service its row count and time span (one row per service).
 2. **Chunks.**  Each service's span is cut into time chunks sized so that a chunk
-   holds about ``chunk_rows`` rows on average; a hot service gets many chunks.  The
+   holds about ``chunk_rows`` rows on average; a hot service gets many chunks, and a
+   chunk that still holds more (a burst) is cut again into equal time slices.  The
    chunk is a pure function of the row's values, so every pass over the input
    agrees on it.  A small aggregate counts rows per chunk, and a running sum over
    the chunks of a service gives each chunk's first position.  That table is
@@ -93,6 +94,41 @@ def _with_chunk(df: DataFrame, profile: ServiceProfile, chunk_rows: int, max_bro
     return joined.select(*df.columns, chunk.cast("long").alias("_chunk"))
 
 
+# Sub-chunks per chunk are numbered below this bound, so (chunk, sub-chunk) packs into one long.
+_SUB_CHUNKS = 1 << 20
+
+
+def _refine_chunks(chunked: DataFrame, profile: ServiceProfile, chunk_rows: int, max_broadcast_rows: int) -> DataFrame:
+    """Cut time chunks holding more than ``chunk_rows`` rows (a burst) into time sub-chunks.
+
+    A small aggregate counts rows and the time range per chunk; a chunk with r rows
+    is cut into ceil(r / chunk_rows) equal time slices.  The result is again a pure
+    function of the row's values, and it keeps the service order: chunk, then
+    sub-chunk, both ascending in time.
+    """
+    sizes = chunked.groupBy(F.col("service_name").alias("_r_service"), F.col("_chunk").alias("_r_chunk")).agg(
+        F.count(F.lit(1)).alias("_r_rows"),
+        F.min("timestamp").alias("_r_t0"),
+        F.max("timestamp").alias("_r_t1"),
+    )
+    bound = profile.total_rows // chunk_rows + 2 * profile.services + 1
+    joined = join_small(
+        chunked,
+        sizes,
+        chunked["service_name"].eqNullSafe(sizes["_r_service"]) & chunked["_chunk"].eqNullSafe(sizes["_r_chunk"]),
+        "left",
+        bound,
+        max_broadcast_rows,
+    )
+    slices = F.least(F.greatest(F.ceil(F.col("_r_rows") / F.lit(float(chunk_rows))), F.lit(1)), F.lit(_SUB_CHUNKS))
+    span_us = F.timestamp_diff("MICROSECOND", F.col("_r_t0"), F.col("_r_t1")) + F.lit(1)
+    offset_us = F.timestamp_diff("MICROSECOND", F.col("_r_t0"), F.col("timestamp"))
+    sub = F.least(F.floor(offset_us * slices / span_us), slices - F.lit(1))
+    sub = F.when(F.col("timestamp").isNotNull() & (slices > 1), sub).otherwise(F.lit(0))
+    refined = F.col("_chunk") * F.lit(_SUB_CHUNKS) + sub
+    return joined.select(*chunked.columns[:-1], refined.cast("long").alias("_chunk"))
+
+
 def _chunk_starts(chunked: DataFrame) -> DataFrame:
     """Per (service, chunk): its row count and the position of its first row in the service."""
     counts = chunked.groupBy(
@@ -150,9 +186,9 @@ def split_rolling_cost_frame(
         profile = ServiceProfile(df)
     chunk_rows = max(1, int(chunk_rows))
     block = max(int(block_rows), n - 1, 1)
-    chunked = _with_chunk(df, profile, chunk_rows, max_broadcast_rows)
+    chunked = _refine_chunks(_with_chunk(df, profile, chunk_rows, max_broadcast_rows), profile, chunk_rows, max_broadcast_rows)
     starts = _chunk_starts(chunked)
-    bound = profile.total_rows // chunk_rows + 2 * profile.services + 1
+    bound = 2 * (profile.total_rows // chunk_rows) + 4 * profile.services + 2
     keyed = join_small(
         chunked,
         starts,

@@ -224,3 +224,15 @@ def test_rows_of_unprofiled_services_are_kept(spark):
     plain = _rolled(RL.plain_rolling_cost_frame(grown))
     fast = _rolled(RL.rolling_cost_frame(grown, profile=profile, chunk_rows=7, block_rows=13, split=True))
     assert diff_tables(fast, plain, fast.columns).count() == 0
+
+
+def test_bursts_are_split_and_stay_exact(spark):
+    from datetime import timedelta
+
+    steady = series("svc", [0.0004, 0.0005, 0.0009] * 40)
+    burst_start = T0 + timedelta(minutes=30)
+    burst = [(burst_start + timedelta(milliseconds=i), "svc", "INFO", 200, 5.0, 0.0001 * (i % 11)) for i in range(400)]
+    staged = narrow(spark, steady + burst)
+    plain = _rolled(RL.plain_rolling_cost_frame(staged))
+    fast = _rolled(RL.rolling_cost_frame(staged, chunk_rows=25, block_rows=60, split=True))
+    assert diff_tables(fast, plain, fast.columns).count() == 0
