@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spendscope.llm.bpe import decode_ids, encode_texts
 from spendscope.llm.shared import shared_folder
+from spendscope.llm.simhash import near_duplicates
 from spendscope.llm.token_store import read_token_store, write_token_store
 from spendscope.llm.word_ids import tokenizer_path
 
@@ -32,3 +33,9 @@ def bpe_round_trip_job(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def simhash_groups_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Find groups of near-duplicate documents."""
+    groups = near_duplicates(_table(spark, folder, "documents"), shingle_words=3, max_distance=2)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
