@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.llm.bpe import decode_ids, encode_texts
+from spendscope.llm.quality_rules import judge_quality
 from spendscope.llm.shared import shared_folder
 from spendscope.llm.simhash import near_duplicates
 from spendscope.llm.token_store import read_token_store, write_token_store
@@ -39,3 +40,9 @@ def simhash_groups_job(spark: SparkSession, folder: str) -> DataFrame:
     """Find groups of near-duplicate documents."""
     groups = near_duplicates(_table(spark, folder, "documents"), shingle_words=3, max_distance=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by length, symbols, stop words and repetition."""
+    judged = judge_quality(_table(spark, folder, "documents").select("doc_id", "text"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_stop_words", "n_lines")
