@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.llm.bpe import decode_ids, encode_texts
+from spendscope.llm.neighbours import nearest_neighbours
 from spendscope.llm.quality_rules import judge_quality
 from spendscope.llm.shared import shared_folder
 from spendscope.llm.simhash import near_duplicates
 from spendscope.llm.token_store import read_token_store, write_token_store
+from spendscope.llm.url_filter import HOST_RULES, filter_urls, site_rule
 from spendscope.llm.word_ids import tokenizer_path
 
 
@@ -46,3 +48,24 @@ def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by length, symbols, stop words and repetition."""
     judged = judge_quality(_table(spark, folder, "documents").select("doc_id", "text"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_stop_words", "n_lines")
+
+
+# Sites that are wanted or not, whatever their names say; the longest fitting rule decides.
+SITE_RULES = (
+    site_rule("org/", "allow"),
+    site_rule("example.org/es/", "block"),
+    site_rule("example.org/en/1", "block"),
+    site_rule("com/fr/", "allow"),
+    site_rule("com/de/", "block"),
+)
+
+
+def url_filter_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Decide for every page by its URL whether to keep it."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    return filter_urls(pages, [*SITE_RULES, *HOST_RULES]).select("page_id", "host", "path", "rule", "verdict")
+
+
+def nearest_neighbours_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the 20 nearest vectors of every twentieth embedding."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
