@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.llm.bpe import decode_ids, encode_texts
+from spendscope.llm.language import fit_language_model, identify_language, sample_labelled
 from spendscope.llm.neighbours import nearest_neighbours
+from spendscope.llm.packing import pack_documents
+from spendscope.llm.personal import KINDS as PERSONAL_KINDS
+from spendscope.llm.personal import find_personal_data, learn_personal_data
 from spendscope.llm.quality_rules import judge_quality
+from spendscope.llm.secrets import FOUND, find_secrets, learn_secrets
+from spendscope.llm.secrets import KINDS as SECRET_KINDS
 from spendscope.llm.shared import shared_folder
 from spendscope.llm.simhash import near_duplicates
+from spendscope.llm.spans import written
 from spendscope.llm.token_store import read_token_store, write_token_store
 from spendscope.llm.url_filter import HOST_RULES, filter_urls, site_rule
 from spendscope.llm.word_ids import tokenizer_path
@@ -69,3 +76,37 @@ def url_filter_job(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_neighbours_job(spark: SparkSession, folder: str) -> DataFrame:
     """Find the 20 nearest vectors of every twentieth embedding."""
     return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def language_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Identify every document's language with a model that a fifth of the documents took no part in."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_language_model(*sample_labelled(documents.where(~held_out), "doc_id", "text", "lang"))
+    judged = identify_language(documents.select("doc_id", "text", held_out.alias("held_out")), model)
+    return judged.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def _count(spans: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+
+def secrets_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Find secrets in every document."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    found = find_secrets(documents, learn_secrets(documents)).drop("text")
+    base = F.filter("secrets", lambda s: s["kind"] != FOUND)
+    return found.select("doc_id", *[_count("secrets", k) for k in SECRET_KINDS], F.sha2(written(base), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
+
+
+def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Find personal data in every document."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    found = find_personal_data(documents, learn_personal_data(documents)).drop("text")
+    base = F.filter("personal", lambda s: s["kind"].isin(*PERSONAL_KINDS))
+    return found.select("doc_id", *[_count("personal", k) for k in PERSONAL_KINDS], F.sha2(written(base), 256).alias("base_sha256"), written(F.col("personal")).alias("spans"))
+
+
+def packing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into training sequences."""
+    return pack_documents(_table(spark, folder, "documents"), tokenizer_path())
