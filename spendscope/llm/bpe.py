@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendscope.llm.bpe_trie import TrieEncoder
 from spendscope.llm.word_ids import WordTable, share_tokenizer
-from spendscope.llm.words import by_slices
+from spendscope.llm.words import by_slices, once
 
 _encoders: dict[int, tuple[TrieEncoder, WordTable]] = {}
 
@@ -34,6 +34,7 @@ def encode_texts(df: DataFrame, tokenizer_path: str, text: str = "text", ids: st
     """
     shared = share_tokenizer(df.sparkSession, tokenizer_path)
 
+    @once
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         table = _encoder(shared)[1]
@@ -54,6 +55,7 @@ def decode_ids(df: DataFrame, tokenizer_path: str, ids: str = "token_ids", text:
     """
     shared = share_tokenizer(df.sparkSession, tokenizer_path)
 
+    @once
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         names = _encoder(shared)[0].names

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.llm.words import by_slices, sums, words_of
+from spendscope.llm.words import by_slices, once, sums, words_of
 
 UNKNOWN = "und"
 BUCKETS = 1 << 13
@@ -146,6 +146,7 @@ def identify_language(df: DataFrame, model: LanguageModel, text: str = "text") -
     limit.  Columns of ``df`` with these names are replaced.
     """
 
+    @once
     @F.arrow_udf("language string, score double")
     def told(texts: pa.Array) -> pa.Array:
         return by_slices(texts, lambda part: predict(model, part), pa.struct([("language", pa.string()), ("score", pa.float64())]))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.llm.word_ids import library_table, share_tokenizer
-from spendscope.llm.words import by_slices
+from spendscope.llm.words import by_slices, once
 
 SEQUENCE_TOKENS = 2048
 # Documents that one task packs, about.
@@ -90,6 +90,7 @@ def measure_texts(df: DataFrame, tokenizer_path: str, text: str = "text") -> Dat
         codes = np.array([xxhash.xxh64_intdigest(data[4 * a : 4 * b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], np.uint64)
         return pa.StructArray.from_arrays([pa.array(np.diff(found.offsets) + 1), pa.array(codes.view(np.int64))], names=["n_tokens", "cluster"])
 
+    @once
     @F.arrow_udf("n_tokens bigint, cluster bigint")
     def measured(texts: pa.Array) -> pa.Array:
         return by_slices(texts, work, pa.struct([("n_tokens", pa.int64()), ("cluster", pa.int64())]))

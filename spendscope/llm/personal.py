@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.llm.spans import MARKS, SPAN_TYPE, SPANS, WORD, Span, apart, sample_texts, word_span
-from spendscope.llm.words import by_slices, sums, words_of
+from spendscope.llm.words import by_slices, once, sums, words_of
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
@@ -217,6 +217,7 @@ def find_personal_data(df: DataFrame, field: Field, text: str = "text", spans: s
             rows.append([s._asdict() for s in found])
         return pa.array(rows, SPAN_TYPE)
 
+    @once
     @F.arrow_udf(SPANS)
     def found(texts: pa.Array) -> pa.Array:
         return by_slices(texts, search, SPAN_TYPE)

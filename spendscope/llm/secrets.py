@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from spendscope.llm.chain_field import ChainField, fit_chain_field, viterbi
 from spendscope.llm.spans import MARKS, SPAN_TYPE, SPANS, WORD, Span, apart, sample_texts, word_span
-from spendscope.llm.words import by_slices, sums, words_of
+from spendscope.llm.words import by_slices, once, sums, words_of
 
 KINDS = ("assign", "access", "hex")
 FOUND = "learned"
@@ -169,6 +169,7 @@ def find_secrets(df: DataFrame, field: ChainField, text: str = "text", spans: st
             rows.append([s._asdict() for s in known])
         return pa.array(rows, SPAN_TYPE)
 
+    @once
     @F.arrow_udf(SPANS)
     def found(texts: pa.Array) -> pa.Array:
         return by_slices(texts, search, SPAN_TYPE)
@@ -186,6 +187,7 @@ def learn_secrets(df: DataFrame, text: str = "text") -> ChainField:
 def redact(df: DataFrame, spans: str = "secrets", text: str = "text", mask: str = "[SECRET]") -> DataFrame:
     """``df`` with each of the ``spans`` in ``text`` replaced by ``mask``; overlapping spans become one."""
 
+    @once
     @F.arrow_udf("string")
     def masked(texts: pa.Array, lists: pa.Array) -> pa.Array:
         rows = []

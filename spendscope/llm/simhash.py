@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spendscope.llm.components import connected_components
 from spendscope.llm.shared import kept
-from spendscope.llm.words import by_slices, word_lists
+from spendscope.llm.words import by_slices, once, word_lists
 
 SEED = 42
 # Hashes whose bits are counted at once.
@@ -59,6 +59,7 @@ def add_fingerprints(df: DataFrame, shingle_words: int = 3, text: str = "text",
     column of ``df`` named as ``fingerprint`` is replaced.
     """
 
+    @once
     @F.arrow_udf("bigint")
     def hashed(texts: pa.Array) -> pa.Array:
         return by_slices(texts, lambda part: fingerprints(part, shingle_words), pa.int64())

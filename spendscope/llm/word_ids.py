@@ -2,7 +2,7 @@
 
 Tokenizers that split at white space encode a text as the ids of its words in a row.
 A word table keeps the ids of words seen before, so a worker pays for a word only when
-it is new.  The table is a cache: when it is full it starts afresh, and results stay
+it is new.  Ids don't depend on the case of ASCII letters.  The table is a cache: when it is full it starts afresh, and results stay
 the same.
 """
 
@@ -58,26 +58,39 @@ class WordTable:
         self.rows: dict[str, int] = {}
         self.ids, self.ends = array("I"), array("Q", [0])
 
+    def _append(self, word: str, ids: Sequence[int]) -> None:
+        self.rows[word] = len(self.ends) - 1
+        self.ids.extend(ids)
+        self.ends.append(len(self.ids))
+
     def _add(self, words: list[str]) -> None:
-        for word, ids in zip(words, self.encode(words), strict=True):
-            self.rows[word] = len(self.ends) - 1
-            self.ids.extend(ids)
-            self.ends.append(len(self.ids))
+        """Encode new words; those that differ in case or ending share the work."""
+        rows, ids, ends = self.rows, self.ids, self.ends
+        parts = [split_ending(w) for w in words]
+        new = [w for w in dict.fromkeys(p for pair in parts for p in pair) if w not in rows]
+        for word, found in zip(new, self.encode(new), strict=True):
+            self._append(word, found)
+        for word, (head, tail) in zip(words, parts, strict=True):
+            if word not in rows:
+                a, b = rows[head], rows[tail]
+                if tail:
+                    self._append(word, ids[ends[a] : ends[a + 1]] + ids[ends[b] : ends[b + 1]])
+                else:
+                    rows[word] = a
 
     def lookup(self, words: list[str]) -> Ids:
-        """Ids of each word."""
+        """Ids of each of the distinct ``words``."""
         if len(self.rows) > self.kept:
             self._clear()
-        heads, tails = zip(*map(split_ending, words), strict=True) if words else ((), ())
-        new = [w for w in dict.fromkeys((*heads, *tails)) if w not in self.rows]
-        self._add(new)
-        parts = np.empty((len(words), 2), np.int64)
-        parts[:, 0] = [self.rows[w] for w in heads]
-        parts[:, 1] = [self.rows[w] for w in tails]
+        known = self.rows.get
+        at = np.array([known(w, -1) for w in words], np.int64)
+        missing = np.flatnonzero(at < 0).tolist()
+        self._add([words[i] for i in missing])
+        at[missing] = [self.rows[words[i]] for i in missing]
         ends = np.array(self.ends, np.int64)
-        lengths = ends[parts + 1] - ends[parts]
-        ids = np.array(self.ids, np.uint32)[ragged(ends[parts.ravel()], lengths.ravel())]
-        return Ids(ids, np.concatenate([[0], np.cumsum(lengths.sum(axis=1))]))
+        lengths = ends[at + 1] - ends[at]
+        ids = np.array(self.ids, np.uint32)[ragged(ends[at], lengths)]
+        return Ids(ids, np.concatenate([[0], np.cumsum(lengths)]))
 
     def texts(self, texts: pa.Array) -> Ids:
         """Ids of each of the non-null ``texts``."""
@@ -89,11 +102,13 @@ class WordTable:
 
 
 def split_ending(word: str) -> tuple[str, str]:
-    """A word and the ASCII punctuation at its end, cut only where the tokenizer cuts too."""
+    """A word and the ASCII punctuation at its end, cut only where the tokenizer cuts too; ASCII words in lower case."""
+    if word.isalpha():
+        return (word.lower() if word.isascii() else word), ""
     head = word.rstrip(ENDINGS)
     if len(head) == len(word) or not head or not head[-1].lower()[-1].isalnum() or "<|" in word:
         return word, ""
-    return head, word[len(head) :]
+    return (head.lower() if head.isascii() else head), word[len(head) :]
 
 
 _tables: dict[int, WordTable] = {}

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text bytes worked on at once; a longer text is a slice of its own.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 6 << 20
 
 
 class Words(NamedTuple):
@@ -44,6 +44,11 @@ def by_slices(texts: pa.Array, work: Callable[[pa.Array], pa.Array], kind: pa.Da
     return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
 
+def once(function: Callable) -> Callable:
+    """An Arrow function that Spark runs once for each row, even where a filter and a projection both use its result."""
+    return function.asNondeterministic()
+
+
 def word_lists(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of non-null ``texts`` in order, and where each text's words begin (one more entry than texts)."""
     lists = pc.ascii_split_whitespace(texts)
