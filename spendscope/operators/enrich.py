@@ -31,7 +31,8 @@ class EnrichOptions:
     ``block_rows`` size the tasks of the rolling frame, and ``split`` forces
     (True) or forbids (False) splitting services into blocks; by default services
     larger than one block are split.  ``max_broadcast_rows`` bounds what is
-    broadcast.
+    broadcast.  ``live`` computes percentiles anew each time the result is read, as a view over
+    a growing table needs.
     """
 
     def __init__(
@@ -43,6 +44,7 @@ class EnrichOptions:
         block_rows: int = DEFAULT_BLOCK_ROWS,
         max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
         split: bool | None = None,
+        live: bool = False,
     ):
         self.frame = frame
         self.quantile = quantile
@@ -51,6 +53,7 @@ class EnrichOptions:
         self.block_rows = block_rows
         self.split = split
         self.max_broadcast_rows = max_broadcast_rows
+        self.live = live
 
 
 DEFAULTS = EnrichOptions()
@@ -71,7 +74,7 @@ def _rolled(staged: DataFrame, opts: EnrichOptions, profile: ServiceProfile | No
 def _enriched_internal(logs: DataFrame, opts: EnrichOptions) -> DataFrame:
     """Staged columns plus ``_p95`` (unrounded) and the rolling frame statistics."""
     staged = stage_logs(logs)
-    profile = ServiceProfile(staged, {"_p95": opts.quantile})
+    profile = ServiceProfile(staged, {"_p95": opts.quantile}, live=opts.live)
     framed = _rolled(staged, opts, profile)
     table = profile.table.select("_svc", "_p95")
     return join_small(

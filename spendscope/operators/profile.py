@@ -12,6 +12,7 @@ so plans that read it in several branches can share their shuffles.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -30,9 +31,12 @@ class ServiceProfile:
     a timestamp (``_untimed_rows``, ``_untimed_cost_min``, ``_untimed_cost_max``)
     and one column per requested quantile.
     ``services``, ``total_rows`` and ``max_rows`` are measured on the driver.
+
+    A ``live`` profile stays part of the plans that use it: it runs no job, is computed
+    anew whenever they run, and its sizes are unknown, so nothing is broadcast by hint.
     """
 
-    def __init__(self, staged: DataFrame, quantiles: Mapping[str, float] | None = None):
+    def __init__(self, staged: DataFrame, quantiles: Mapping[str, float] | None = None, live: bool = False):
         quantiles = dict(quantiles or {})
         untimed = F.col("timestamp").isNull()
         untimed_cost = F.when(untimed, F.col("estimated_cost_usd"))
@@ -60,8 +64,11 @@ class ServiceProfile:
         table = per_service.select(
             "*", safe_div(F.col("_latency_sum"), F.col("_latency_rows").cast("double")).alias("_latency_mean")
         ).drop("_latency_sum")
-        self.table = materialize(table)
         self.quantiles = quantiles
+        if live:
+            self.table, self.services, self.total_rows, self.max_rows = table, sys.maxsize, 0, 0
+            return
+        self.table = materialize(table)
         totals = self.table.agg(
             F.count(F.lit(1)).alias("services"),
             F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions import rules
+from spendscope.functions.clock import time_bucket
 from spendscope.functions.codes import is_client_error, is_server_error
 from spendscope.functions.numeric import half_away, safe_div
 from spendscope.operators.percentiles import service_latency_stats
@@ -128,7 +129,7 @@ def cost_latency_series(logs: DataFrame, bucket: str = "hour") -> DataFrame:
     """Per service and time bucket: requests, total cost (6 places) and mean latency (2 places)."""
     return (
         stage_logs(logs)
-        .groupBy("service_name", F.date_trunc(bucket, F.col("timestamp")).cast("timestamp_ntz").alias(f"{bucket}_start"))
+        .groupBy("service_name", time_bucket("timestamp", bucket).alias(f"{bucket}_start"))
         .agg(
             F.count(F.lit(1)).alias("total_requests"),
             half_away(F.sum("estimated_cost_usd"), 6).alias("total_cost_usd"),
@@ -141,7 +142,9 @@ def service_cost_trend(logs: DataFrame) -> DataFrame:
     """Per service and day: requests, spend, unit cost and the change in spend from the service's previous active day.
 
     The window runs over the day-level aggregate, so it sees one row per service
-    and day, never the requests themselves.
+    and day, never the requests themselves.  Requests without a timestamp share a row
+    without a day, which has no previous day.  The change is relative to the size of the
+    previous spend, so more spend is a rise also after a day of net credits.
     """
     total = F.count(F.lit(1))
     cost_sum = F.sum("estimated_cost_usd")
@@ -155,7 +158,7 @@ def service_cost_trend(logs: DataFrame) -> DataFrame:
         )
     )
     by_day = Window.partitionBy("service_name").orderBy(F.col("day").asc_nulls_last())
-    previous = F.lag("_cost").over(by_day)
+    previous = F.when(F.col("day").isNotNull(), F.lag("_cost").over(by_day))
     return daily.select(
         "service_name",
         "day",
@@ -163,7 +166,7 @@ def service_cost_trend(logs: DataFrame) -> DataFrame:
         half_away("_cost", 6).alias("total_cost_usd"),
         "unit_cost_per_1k_req_usd",
         half_away(previous, 6).alias("previous_day_cost_usd"),
-        half_away(safe_div(F.lit(100.0) * (F.col("_cost") - previous), previous), 2).alias("cost_change_pct"),
+        half_away(safe_div(F.lit(100.0) * (F.col("_cost") - previous), F.abs(previous)), 2).alias("cost_change_pct"),
     )
 
 
@@ -332,12 +335,12 @@ WITH d AS (
          sum(estimated_cost_usd) AS cost
   FROM raw_logs GROUP BY service_name, CAST(timestamp AS DATE)
 ), l AS (
-  SELECT *, lag(cost) OVER (PARTITION BY service_name ORDER BY day ASC NULLS LAST) AS prev FROM d
+  SELECT *, CASE WHEN day IS NOT NULL THEN lag(cost) OVER (PARTITION BY service_name ORDER BY day ASC NULLS LAST) END AS prev FROM d
 )
 SELECT service_name, day, total_requests,
        CAST(round(CAST(cost AS DECIMAL(38, 9)), 6) AS DOUBLE) AS total_cost_usd,
        CAST(round(CAST(cost / total_requests * 1000 AS DECIMAL(38, 9)), 4) AS DOUBLE) AS unit_cost_per_1k_req_usd,
        CAST(round(CAST(prev AS DECIMAL(38, 9)), 6) AS DOUBLE) AS previous_day_cost_usd,
-       CAST(round(CAST(100.0 * (cost - prev) / nullif(prev, 0) AS DECIMAL(38, 9)), 2) AS DOUBLE) AS cost_change_pct
+       CAST(round(CAST(100.0 * (cost - prev) / nullif(abs(prev), 0) AS DECIMAL(38, 9)), 2) AS DOUBLE) AS cost_change_pct
 FROM l
 """

@@ -37,6 +37,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendscope.functions.clock import wall_microseconds
 from spendscope.operators.profile import ServiceProfile
 from spendscope.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, join_small
 
@@ -74,9 +75,9 @@ def _with_chunk(df: DataFrame, profile: ServiceProfile, chunk_rows: int, max_bro
         max_broadcast_rows,
     )
     timed_rows = F.col("_rows") - F.col("_untimed_rows")
-    span_us = F.timestamp_diff("MICROSECOND", F.col("_start"), F.col("_end")) + F.lit(1)
+    span_us = (wall_microseconds(F.col("_end")) - wall_microseconds(F.col("_start"))) + F.lit(1)
     width = F.greatest(F.lit(1), F.ceil(span_us * F.lit(float(chunk_rows)) / F.greatest(timed_rows, F.lit(1))).cast("long"))
-    offset_us = F.timestamp_diff("MICROSECOND", F.col("_start"), F.col("timestamp"))
+    offset_us = (wall_microseconds(F.col("timestamp")) - wall_microseconds(F.col("_start")))
     last_time_chunk = F.coalesce(F.floor((span_us - F.lit(1)) / width), F.lit(-1))
 
     cost_span = F.col("_untimed_cost_max") - F.col("_untimed_cost_min")
@@ -121,8 +122,8 @@ def _refine_chunks(chunked: DataFrame, profile: ServiceProfile, chunk_rows: int,
         max_broadcast_rows,
     )
     slices = F.least(F.greatest(F.ceil(F.col("_r_rows") / F.lit(float(chunk_rows))), F.lit(1)), F.lit(_SUB_CHUNKS))
-    span_us = F.timestamp_diff("MICROSECOND", F.col("_r_t0"), F.col("_r_t1")) + F.lit(1)
-    offset_us = F.timestamp_diff("MICROSECOND", F.col("_r_t0"), F.col("timestamp"))
+    span_us = (wall_microseconds(F.col("_r_t1")) - wall_microseconds(F.col("_r_t0"))) + F.lit(1)
+    offset_us = (wall_microseconds(F.col("timestamp")) - wall_microseconds(F.col("_r_t0")))
     sub = F.least(F.floor(offset_us * slices / span_us), slices - F.lit(1))
     sub = F.when(F.col("timestamp").isNotNull() & (slices > 1), sub).otherwise(F.lit(0))
     refined = F.col("_chunk") * F.lit(_SUB_CHUNKS) + sub

@@ -259,6 +259,6 @@ def register_views_job(spark, data_dir):
     return TB.register_views(raw_logs(spark, data_dir))
 
 
-def run_saved_query_job(spark, data_dir, name: str = "latency_profile"):
+def run_saved_query_job(spark, data_dir, name: str = "failed_spend"):
     TB.register_views(raw_logs(spark, data_dir))
     return TB.run_saved_query(spark, name)

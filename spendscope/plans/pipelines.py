@@ -10,6 +10,7 @@ from spendscope.operators.enrich import DEFAULTS, EnrichOptions, enrich_logs
 from spendscope.operators.quality import quality_report
 from spendscope.operators.reports import anomaly_feed, cost_anomalies, latency_profile, service_health_summary
 from spendscope.schema import LOG_SCHEMA, STAGED_COLUMNS
+from spendscope.operators.sizing import materialize
 from spendscope.sources.logs import conform_logs
 from spendscope.sources.tables import export_parquet, register_views
 
@@ -79,7 +80,9 @@ def observability_report(logs: DataFrame, export_path: str) -> Report:
     """
     spark = logs.sparkSession
     views = register_views(logs)
-    profile = latency_profile(spark.table("raw_logs"))
+    # One row per service, computed now: a run reports it whether or not the feed is read.
+    profile = materialize(latency_profile(spark.table("raw_logs")))
+    profile.count()
     export_parquet(spark.table("raw_logs"), export_path)
     feed = anomaly_feed(spark.table("log_observability_enriched"))
     return Report(views=views, latency_profile=profile, anomaly_feed=feed, export_path=export_path)

@@ -65,9 +65,9 @@ def sync_warehouse(spark: SparkSession, folder: str, table: str, enriched_view:
         return False
     files.write.mode("overwrite").format("parquet").saveAsTable(table)
     if enriched_view:
-        from spendscope.operators.enrich import enrich_logs
+        from spendscope.operators.enrich import EnrichOptions, enrich_logs
 
-        enrich_logs(spark.table(table)).createOrReplaceTempView(enriched_view)
+        enrich_logs(spark.table(table), EnrichOptions(live=True)).createOrReplaceTempView(enriched_view)
     return True
 
 
@@ -80,16 +80,17 @@ ENRICHED_VIEW = "log_observability_enriched"
 def register_views(logs: DataFrame, raw: str = RAW_VIEW, staged: str = STAGED_VIEW, enriched: str = ENRICHED_VIEW) -> DataFrame:
     """Publish the log table, its staging view and the ten-column enriched view under SQL names.
 
-    Registering again replaces the views.  Returns one row per name with the number
+    Registering again replaces the views; rows appended later count in every column without
+    it.  Returns one row per name with the number
     of rows a query of that name returns.
     """
-    from spendscope.operators.enrich import enrich_logs_basic
+    from spendscope.operators.enrich import EnrichOptions, enrich_logs_basic
     from spendscope.operators.staging import stage_logs
 
     spark = logs.sparkSession
     logs.createOrReplaceTempView(raw)
     stage_logs(spark.table(raw)).createOrReplaceTempView(staged)
-    enrich_logs_basic(spark.table(raw)).createOrReplaceTempView(enriched)
+    enrich_logs_basic(spark.table(raw), EnrichOptions(live=True)).createOrReplaceTempView(enriched)
     counts = [spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("view_name"), "row_count") for name in (raw, staged, enriched)]
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
@@ -101,3 +102,14 @@ def run_saved_query(spark: SparkSession, name: str, sql_dir: str = SAVED_QUERY_D
     """Run the saved SQL text ``<sql_dir>/<name>.sql`` against the registered views."""
     with open(os.path.join(sql_dir, f"{name}.sql"), encoding="utf-8") as fh:
         return spark.sql(fh.read())
+
+
+def register_view_files(spark: SparkSession, sql_dir: str) -> list[str]:
+    """Register every ``*.sql`` file of a folder, in file-name order, as a temporary view named as the file.
+
+    Each file holds one SELECT, which may use the views before it.  Returns the names.
+    """
+    names = sorted(name[:-4] for name in os.listdir(sql_dir) if name.endswith(".sql"))
+    for name in names:
+        run_saved_query(spark, name, sql_dir).createOrReplaceTempView(f"`{name}`")
+    return names

@@ -8,6 +8,7 @@ vectorised numpy, and the tail of the frame becomes the new state.  The state
 lives in the checkpoint, so the scores do not depend on how the stream is cut
 into batches, nor on stops and restarts.
 
+Timestamps pass through Python as text, since pandas cannot hold every valid one.
 The z-score leaves the Python worker unrounded and is rounded by the same JVM
 expression as the batch reports.
 """
@@ -28,7 +29,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from spendscope.functions.numeric import half_away
 
 SCORED_SCHEMA = (
-    "delivery_id long, timestamp timestamp_ntz, service_name string, estimated_cost_usd double, "
+    "delivery_id long, timestamp string, service_name string, estimated_cost_usd double, "
     "_z double, is_cost_anomaly boolean"
 )
 STATE_SCHEMA = "costs array<double>"
@@ -89,12 +90,12 @@ def _scorer(n: int, sigma: float):
 def score_cost_stream(events: DataFrame, n: int = 50, sigma: float = 3.0) -> DataFrame:
     """Streaming frame of scored events: ``delivery_id, timestamp, service_name,
     estimated_cost_usd, cost_z_score, is_cost_anomaly``."""
-    scored = events.select("delivery_id", "timestamp", "service_name", "estimated_cost_usd").groupBy(
+    scored = events.select("delivery_id", F.col("timestamp").cast("string"), "service_name", "estimated_cost_usd").groupBy(
         "service_name"
     ).applyInPandasWithState(_scorer(n, sigma), SCORED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return scored.select(
         "delivery_id",
-        "timestamp",
+        F.col("timestamp").cast("timestamp_ntz").alias("timestamp"),
         "service_name",
         "estimated_cost_usd",
         half_away(F.when(~F.isnan("_z"), F.col("_z")), 2).alias("cost_z_score"),

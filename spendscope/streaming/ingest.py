@@ -66,8 +66,8 @@ def _publish(spark: SparkSession, staged: str, target_dir: str, batch_id: int) -
         if not name.endswith(".parquet"):
             continue
         target = jvm.org.apache.hadoop.fs.Path(f"{target_dir.rstrip('/')}/ingest-{batch_id:012d}-{name}")
-        if not fs.exists(target):
-            fs.rename(status.getPath(), target)
+        if not fs.exists(target) and not fs.rename(status.getPath(), target):
+            raise OSError(f"could not move {status.getPath()} to {target}; the batch will be repeated")
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, table: str, checkpoint: str, rejected_path: str | None = None) -> None:

@@ -17,20 +17,20 @@ from spendscope.operators.staging import stage_logs
 from spendscope.schema import ENRICHED_BASIC_COLUMNS, ENRICHED_COLUMNS, STAGED_SCHEMA
 from spendscope.sources.logs import read_log_table
 from tests.frames import diff
-from tests.logs import T0, narrow, planted_spike_rows, series
+from tests.logs import T0, narrow, outage_rows, series
 
 SMALL = EnrichOptions(chunk_rows=7, block_rows=13, split=True)
 
 
 @pytest.fixture(scope="module")
 def spike(spark):
-    return E.enrich_logs(narrow(spark, planted_spike_rows()), SMALL).toPandas()
+    return E.enrich_logs(narrow(spark, outage_rows()), SMALL).toPandas()
 
 
 def test_schema_and_row_count(spark, spike):
     assert list(spike.columns) == ENRICHED_COLUMNS
-    assert len(spike) == 121
-    df = E.enrich_logs(narrow(spark, planted_spike_rows()))
+    assert len(spike) == 61
+    df = E.enrich_logs(narrow(spark, outage_rows()))
     types = dict(df.dtypes)
     assert types["timestamp"] == "timestamp_ntz"
     assert types["is_cost_anomaly"] == "boolean"
@@ -38,52 +38,48 @@ def test_schema_and_row_count(spark, spike):
 
 
 def test_planted_spike_values(spike):
-    hit = spike[spike.http_status == 503].iloc[0]
-    assert hit.cost_z_score == 6.93
+    hit = spike[spike.http_status == 502].iloc[0]
+    assert hit.cost_z_score == 6.23
     assert bool(hit.is_cost_anomaly)
     assert hit.service_health_status == "CRITICAL"
-    assert hit.cost_per_1k_req_usd == 9.0
-    assert hit.rolling_unit_cost_per_1k_req_usd == 0.577
-    assert hit.wasted_cost_usd == 0.009
+    assert hit.cost_per_1k_req_usd == 10.1
+    assert hit.rolling_unit_cost_per_1k_req_usd == 0.362
+    assert hit.wasted_cost_usd == 0.0101
     assert int(spike.is_cost_anomaly.fillna(False).sum()) == 1
 
 
 def test_tail_rows_and_health_counts(spike):
     tails = spike[spike.is_latency_tail.astype(bool)]
     got = sorted(zip(tails.service_name, tails.response_ms))
-    assert got == [
-        ("auth-service", 107.0), ("auth-service", 108.0), ("auth-service", 109.0),
-        ("payment-gateway", 158.0), ("payment-gateway", 159.0), ("payment-gateway", 4000.0),
-    ]
-    assert spike.service_health_status.value_counts().to_dict() == {"HEALTHY": 115, "WARNING": 5, "CRITICAL": 1}
-    pg = spike[spike.service_name == "payment-gateway"]
-    assert set(pg.service_p95_ms) == {157.0}
+    assert got == [("catalog", 200.0), ("checkout", 2500.0)]
+    assert spike.service_health_status.value_counts().to_dict() == {"HEALTHY": 59, "WARNING": 1, "CRITICAL": 1}
+    assert set(spike[spike.service_name == "catalog"].service_p95_ms) == {190.5}
 
 
 def test_first_and_second_rows(spike):
-    for svc in ("auth-service", "payment-gateway"):
+    for svc, unit_cost, second_z in (("catalog", 0.004, None), ("checkout", 0.002, 0.71)):
         rows = spike[spike.service_name == svc].sort_values("timestamp")
         first, second = rows.iloc[0], rows.iloc[1]
         assert first.cost_z_score is None or first.cost_z_score != first.cost_z_score
         assert not bool(first.is_cost_anomaly)
-        assert first.rolling_unit_cost_per_1k_req_usd == 0.008
-        assert second.cost_z_score == 0.71
+        assert first.rolling_unit_cost_per_1k_req_usd == unit_cost
+        assert second.cost_z_score == second_z or (second_z is None and second.cost_z_score != second.cost_z_score)
 
 
 def test_summary_of_planted_spike(spark):
-    enriched = E.enrich_logs(narrow(spark, planted_spike_rows()), SMALL)
+    enriched = E.enrich_logs(narrow(spark, outage_rows()), SMALL)
     got = {r.service_name: r.asDict() for r in R.service_health_summary(enriched).collect()}
-    auth, pay = got["auth-service"], got["payment-gateway"]
-    assert (auth["total_requests"], pay["total_requests"]) == (60, 61)
-    assert (auth["avg_latency_ms"], pay["avg_latency_ms"]) == (79.5, 192.95)
-    assert (auth["p95_latency_ms"], pay["p95_latency_ms"]) == (106.05, 157.0)
-    assert (auth["max_latency_ms"], pay["max_latency_ms"]) == (109.0, 4000.0)
-    assert (auth["total_cost_usd"], pay["total_cost_usd"]) == (0.0243, 0.0333)
-    assert (auth["wasted_cost_usd"], pay["wasted_cost_usd"]) == (0.0, 0.009)
-    assert (auth["unit_cost_per_1k_req_usd"], pay["unit_cost_per_1k_req_usd"]) == (0.405, 0.5459)
-    assert (auth["server_error_rate_pct"], pay["server_error_rate_pct"]) == (0.0, 1.64)
-    assert (auth["cost_anomaly_count"], pay["cost_anomaly_count"]) == (0, 1)
-    assert (auth["critical_count"], pay["critical_count"]) == (0, 1)
+    catalog, checkout = got["catalog"], got["checkout"]
+    assert (catalog["total_requests"], checkout["total_requests"]) == (20, 41)
+    assert (catalog["avg_latency_ms"], checkout["avg_latency_ms"]) == (105.0, 353.66)
+    assert (catalog["p95_latency_ms"], checkout["p95_latency_ms"]) == (190.5, 300.0)
+    assert (catalog["max_latency_ms"], checkout["max_latency_ms"]) == (200.0, 2500.0)
+    assert (catalog["total_cost_usd"], checkout["total_cost_usd"]) == (0.004, 0.0181)
+    assert (catalog["wasted_cost_usd"], checkout["wasted_cost_usd"]) == (0.0, 0.0101)
+    assert (catalog["unit_cost_per_1k_req_usd"], checkout["unit_cost_per_1k_req_usd"]) == (0.2, 0.4415)
+    assert (catalog["server_error_rate_pct"], checkout["server_error_rate_pct"]) == (0.0, 2.44)
+    assert (catalog["cost_anomaly_count"], checkout["cost_anomaly_count"]) == (0, 1)
+    assert (catalog["critical_count"], checkout["critical_count"]) == (0, 1)
 
 
 def test_empty_input_keeps_schema(spark):
@@ -162,7 +158,7 @@ def test_tied_timestamps_are_ordered_by_cost(spark):
 
 
 def test_basic_view_is_projection(spark):
-    logs = narrow(spark, planted_spike_rows())
+    logs = narrow(spark, outage_rows())
     basic = E.enrich_logs_basic(logs, SMALL)
     assert basic.columns == ENRICHED_BASIC_COLUMNS
     assert diff_tables(basic, E.enrich_logs(logs).select(*ENRICHED_BASIC_COLUMNS), ENRICHED_BASIC_COLUMNS).count() == 0
@@ -199,7 +195,7 @@ def test_matches_duckdb_sql(spark, data_dir, odd_dir, folder, split):
 
 
 def test_no_python_in_enrichment_plan(spark):
-    df = E.enrich_logs(narrow(spark, planted_spike_rows()))
+    df = E.enrich_logs(narrow(spark, outage_rows()))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
 

@@ -8,11 +8,11 @@ from spendscope.operators import enrich as E
 from spendscope.operators import quality as Q
 from spendscope.operators import reports as R
 from spendscope.schema import LOG_COLUMNS
-from tests.logs import T0, narrow, planted_spike_rows, wide
+from tests.logs import T0, narrow, outage_rows, wide
 
 
 def _clean(spark):
-    return narrow(spark, planted_spike_rows())
+    return narrow(spark, outage_rows())
 
 
 def test_not_null_one_row_per_missing_column(spark):
@@ -29,11 +29,11 @@ def test_not_null_one_row_per_missing_column(spark):
 def test_unique_and_accepted_values(spark):
     summary = R.service_health_summary(E.enrich_logs(_clean(spark)))
     assert Q.check_unique(summary).count() == 0
-    doubled = summary.unionByName(summary.where("service_name = 'auth-service'"))
+    doubled = summary.unionByName(summary.where("service_name = 'catalog'"))
     dup = Q.check_unique(doubled).collect()
-    assert [(r.service_name, r.occurrences) for r in dup] == [("auth-service", 2)]
+    assert [(r.service_name, r.occurrences) for r in dup] == [("catalog", 2)]
     enriched = E.enrich_logs(_clean(spark))
-    bad = enriched.withColumn("service_health_status", F.when(F.col("http_status") == 503, "critical").otherwise(F.col("service_health_status")))
+    bad = enriched.withColumn("service_health_status", F.when(F.col("http_status") == 502, "critical").otherwise(F.col("service_health_status")))
     out = Q.check_accepted_values([("log_observability_enriched", bad, "service_health_status", ["HEALTHY", "WARNING", "CRITICAL"])]).collect()
     assert [(r.value, r.row_count) for r in out] == [("critical", 1)]
 
@@ -50,7 +50,7 @@ def test_critical_and_waste_checks(spark):
     broken = enriched.withColumn("is_server_error", F.lit(False))
     assert Q.check_critical_is_5xx(broken).count() == 1
     wasted = enriched.withColumn("wasted_cost_usd", F.when(F.col("http_status") == 200, 0.5).otherwise(0.0))
-    assert Q.check_wasted_cost(wasted).count() == 121
+    assert Q.check_wasted_cost(wasted).count() == 61
 
 
 def test_p95_within_max(spark):
@@ -64,8 +64,8 @@ def test_reconcile_totals(spark):
     logs = _clean(spark)
     summary = R.service_health_summary(E.enrich_logs(logs))
     row = Q.reconcile_totals(logs, summary).collect()[0]
-    assert row.passed and row.raw_requests == row.summary_requests == 121
-    short = Q.reconcile_totals(logs, summary.where("service_name = 'auth-service'")).collect()[0]
+    assert row.passed and row.raw_requests == row.summary_requests == 61
+    short = Q.reconcile_totals(logs, summary.where("service_name = 'catalog'")).collect()[0]
     assert not short.passed
 
 
@@ -84,7 +84,7 @@ def test_quality_report_twenty_checks(spark):
     assert len(report) == 20
     assert report.passed.all()
     assert set(report.relation) == {"raw_logs", "stg_raw_logs", "log_observability_enriched", "service_health_summary", "cost_anomalies"}
-    dirty = narrow(spark, planted_spike_rows() + [(None, "x", "INFO", 200, -1.0, 0.1)])
+    dirty = narrow(spark, outage_rows() + [(None, "x", "INFO", 200, -1.0, 0.1)])
     enriched = E.enrich_logs(dirty)
     report = Q.quality_report(dirty, enriched, R.service_health_summary(enriched), R.cost_anomalies(enriched)).toPandas()
     failed = {(r.check_name, r.relation): r.failures for r in report.itertuples() if not r.passed}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 
 import duckdb
 import pytest
@@ -10,9 +11,10 @@ import pytest
 from spendscope.operators import enrich as E
 from spendscope.operators import reports as R
 from spendscope.operators.enrich import ENRICHED_REQUESTS_SQL
+from spendscope.operators.rolling import plain_rolling_cost_frame, rolling_cost_frame
 from spendscope.sources.logs import read_log_table
 from tests.frames import diff
-from tests.logs import T0, narrow, planted_spike_rows, series
+from tests.logs import T0, narrow, outage_rows, series
 
 RAW_REPORTS = {
     "live_service_metrics": (R.live_service_metrics, R.LIVE_SERVICE_METRICS_SQL),
@@ -77,20 +79,23 @@ def test_report_orders(odd_frames):
 
 
 def test_top_anomalies_k(spark):
-    enriched = E.enrich_logs(narrow(spark, planted_spike_rows()))
+    enriched = E.enrich_logs(narrow(spark, outage_rows()))
     top = R.top_anomalies(enriched, 3).collect()
     assert len(top) == 3
-    assert top[0].cost_z_score == 6.93 and top[0].severity == "CRITICAL"
-    assert top[1].cost_z_score <= 6.93
+    assert top[0].cost_z_score == 6.23 and top[0].severity == "CRITICAL"
+    assert top[1].cost_z_score <= 6.23
     assert "TakeOrderedAndProject" in R.top_anomalies(enriched, 3)._jdf.queryExecution().executedPlan().toString()
 
 
 def test_severity_uses_rounded_z(spark):
-    # Nine equal costs then a spike: the spike's raw z is just below 3.
-    costs = [0.0004] * 10 + [0.0004006]
+    # The last cost has a raw z-score of 2.9987, which rounds to 3: severe, but no anomaly by the raw rule.
+    costs = [0.0004] * 10 + [0.000739, 0.0014]
     rows = series("near", costs)
     enriched = E.enrich_logs(narrow(spark, rows))
     feed = R.cost_anomalies(enriched).collect()
+    last = enriched.where("estimated_cost_usd = 0.0014").first()
+    assert last.cost_z_score == 3.0 and not last.is_cost_anomaly
+    assert "CRITICAL" in {r.severity for r in feed}
     assert all(r.severity in ("WARNING", "CRITICAL") for r in feed)
     for r in feed:
         assert (r.severity == "CRITICAL") == (r.cost_z_score >= 3.0)
@@ -110,6 +115,8 @@ def test_approx_profile_is_an_observed_value(spark, odd_frames):
     for k, r in approx.items():
         assert r.total_requests == exact[k].total_requests
         assert r.max_latency_ms == exact[k].max_latency_ms
+        if r.total_requests >= 200 and exact[k].p95_latency_ms:
+            assert abs(r.p95_latency_ms - exact[k].p95_latency_ms) <= 0.2 * exact[k].p95_latency_ms
 
 
 def test_error_triage_counts(spark):
@@ -117,3 +124,27 @@ def test_error_triage_counts(spark):
     r = R.error_triage(narrow(spark, rows)).collect()[0]
     assert (r.total_requests, r.client_errors, r.server_errors) == (6, 2, 2)
     assert r.client_error_rate_pct == 33.33
+
+
+def test_cost_trend_of_credits_and_untimed_rows(spark):
+    day = timedelta(days=1)
+    rows = [(T0, "a", "INFO", 200, 1.0, -0.2), (T0 + day, "a", "INFO", 200, 1.0, 0.1), (None, "a", "INFO", 200, 1.0, 5.0)]
+    trend = sorted(R.service_cost_trend(narrow(spark, rows)).collect(), key=lambda r: (r.day is None, r.day))
+    assert [r.cost_change_pct for r in trend] == [None, 150.0, None]
+    assert [r.previous_day_cost_usd for r in trend] == [None, -0.2, None]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Australia/Sydney"])
+def test_times_do_not_depend_on_the_session_zone(spark, zone):
+    """Around 2026-03-08 02:00 New York skips an hour; Sydney repeats one on 2026-04-05."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        rows = [r for day in (datetime(2026, 3, 8), datetime(2026, 4, 5)) for r in series("a", [0.0001 * (n % 7) for n in range(300)], start=day)]
+        logs = narrow(spark, rows)
+        hours = {r.hour_start: r.total_requests for r in R.cost_latency_series(logs).collect()}
+        assert hours == {datetime(2026, m, d, h): 60 for m, d in ((3, 8), (4, 5)) for h in range(5)}
+        plain = {tuple(r) for r in plain_rolling_cost_frame(logs).collect()}
+        assert {tuple(r) for r in rolling_cost_frame(logs, chunk_rows=40, block_rows=60, split=True).collect()} == plain
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -169,3 +170,19 @@ def test_stream_error_triage_equals_batch(spark, wire, tmp_path):
     got = read_error_triage(spark, str(tmp_path / "snap"))
     want = R.error_triage(W.valid_log_events(W.decode_log_events(wire)))
     assert diff_tables(got, want, want.columns).count() == 0
+
+
+def test_scores_survive_a_restart_and_any_timestamp(spark, tmp_path):
+    source, out, checkpoint = (str(tmp_path / d) for d in ("in", "out", "checkpoint"))
+    # Made-up messages, one of them dated far in the future.
+    events = [(n, datetime(9999, 12, 31) if n == 7 else datetime(2026, 9, 14, 0, n), "a", 0.0001 * (n % 5)) for n in range(40)]
+    schema = "delivery_id long, timestamp timestamp_ntz, service_name string, estimated_cost_usd double"
+    for part in (events[:25], events[25:]):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(source)
+        stream_cost_anomalies(spark.readStream.schema(schema).parquet(source), out, checkpoint).awaitTermination()
+    found = {r.delivery_id: r for r in spark.read.parquet(out).collect()}
+    assert {n: r.timestamp for n, r in found.items()} == {e[0]: e[1] for e in events}
+    costs = np.array([e[3] for e in events])
+    means, deviations = frame_statistics(np.array([]), costs, 50)
+    for n in range(1, 40):
+        assert abs(found[n].cost_z_score - (costs[n] - means[n]) / deviations[n]) <= 0.00501

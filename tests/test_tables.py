@@ -12,7 +12,7 @@ from spendscope.operators.quality import diff_tables
 from spendscope.schema import LOG_COLUMNS, LOG_SCHEMA
 from spendscope.sources import tables as TB
 from spendscope.sources.logs import read_parquet_tree, scan_logs
-from tests.logs import narrow, planted_spike_rows, wide
+from tests.logs import narrow, outage_rows, series, wide
 
 
 @pytest.fixture()
@@ -33,38 +33,38 @@ def test_ensure_is_idempotent(spark, db):
     df = spark.table(t)
     assert df.count() == 0
     assert [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in LOG_SCHEMA.fields]
-    TB.append_logs(narrow(spark, planted_spike_rows()), t)
+    TB.append_logs(narrow(spark, outage_rows()), t)
     TB.ensure_log_table(spark, t)
-    assert spark.table(t).count() == 121
+    assert spark.table(t).count() == 61
 
 
 def test_append_keeps_known_fields_and_repeats(spark, db):
     t = f"{db}.logs"
-    first = narrow(spark, planted_spike_rows())
+    first = narrow(spark, outage_rows())
     TB.replace_logs(first, t)
     batch = first.withColumn("trace_id", F.lit("x")).withColumn("retries", F.lit(2))
     TB.append_logs(batch, t)
     out = spark.table(t)
     assert out.columns == LOG_COLUMNS
-    assert out.count() == 242
+    assert out.count() == 122
     assert out.where("cpu_utilization IS NOT NULL").count() == 0
 
 
 def test_replace_reports_count_and_replaces(spark, db):
     t = f"{db}.logs"
-    rows = narrow(spark, planted_spike_rows())
-    assert TB.replace_logs(rows, t) == 121
+    rows = narrow(spark, outage_rows())
+    assert TB.replace_logs(rows, t) == 61
     assert TB.replace_logs(rows.limit(5), t) == 5
     assert spark.table(t).count() == 5
 
 
 def test_export_round_trip(spark, tmp_path):
-    logs = wide(spark, [(r[0], r[1], r[2], r[3], r[4], 10.0, 20.0, r[5]) for r in planted_spike_rows()])
+    logs = wide(spark, [(r[0], r[1], r[2], r[3], r[4], 10.0, 20.0, r[5]) for r in outage_rows()])
     path = str(tmp_path / "a" / "b" / "exports")
     TB.export_parquet(logs, path)
     TB.export_parquet(logs, path)
     back = spark.read.parquet(path)
-    assert back.count() == 121 and _same(back, logs)
+    assert back.count() == 61 and _same(back, logs)
 
 
 def _tree(spark, root, logs, narrow_logs):
@@ -76,12 +76,12 @@ def _tree(spark, root, logs, narrow_logs):
 
 
 def test_parquet_tree_and_sync(spark, tmp_path, db):
-    raw = wide(spark, [(r[0], r[1], r[2], r[3], r[4], 10.0, 20.0, r[5]) for r in planted_spike_rows()])
-    hist = narrow(spark, planted_spike_rows()[:7])
+    raw = wide(spark, [(r[0], r[1], r[2], r[3], r[4], 10.0, 20.0, r[5]) for r in outage_rows()])
+    hist = narrow(spark, outage_rows()[:7])
     root = str(tmp_path / "tree")
     _tree(spark, root, raw, hist)
     tree = read_parquet_tree(spark, root)
-    assert tree.count() == 128
+    assert tree.count() == 68
     assert tree.where("cpu_utilization IS NULL").count() == 7
 
     t = f"{db}.warehouse"
@@ -92,24 +92,40 @@ def test_parquet_tree_and_sync(spark, tmp_path, db):
     assert TB.sync_warehouse(spark, str(empty), t) is False
     assert spark.table(t).count() == 7
     assert TB.sync_warehouse(spark, root, t, enriched_view="wide_enriched") is True
-    assert spark.table(t).count() == 128
-    assert spark.table("wide_enriched").count() == 128
+    assert spark.table(t).count() == 68
+    assert spark.table("wide_enriched").count() == 68
 
 
 def test_scan_logs_mixes_widths(spark, tmp_path):
-    raw = wide(spark, [(r[0], r[1], r[2], r[3], r[4], 10.0, 20.0, r[5]) for r in planted_spike_rows()])
+    raw = wide(spark, [(r[0], r[1], r[2], r[3], r[4], 10.0, 20.0, r[5]) for r in outage_rows()])
     raw.write.parquet(str(tmp_path / "raw"))
-    narrow(spark, planted_spike_rows()).write.parquet(str(tmp_path / "narrow"))
+    narrow(spark, outage_rows()).write.parquet(str(tmp_path / "narrow"))
     out = scan_logs(spark, paths=[str(tmp_path / "raw"), str(tmp_path / "narrow")])
-    assert out.columns == LOG_COLUMNS and out.count() == 242
+    assert out.columns == LOG_COLUMNS and out.count() == 122
 
 
 def test_register_views_twice(spark):
-    logs = narrow(spark, planted_spike_rows())
+    logs = narrow(spark, outage_rows())
     TB.register_views(logs)
     counts = {r.view_name: r.row_count for r in TB.register_views(logs).collect()}
-    assert counts == {"raw_logs": 121, "stg_raw_logs": 121, "log_observability_enriched": 121}
-    profile = TB.run_saved_query(spark, "latency_profile").collect()
-    assert [r.service_name for r in profile] == ["payment-gateway", "auth-service"]
-    feed = TB.run_saved_query(spark, "cost_anomaly_feed").collect()
-    assert feed[0].severity == "CRITICAL"
+    assert counts == {"raw_logs": 61, "stg_raw_logs": 61, "log_observability_enriched": 61}
+    (failed,) = TB.run_saved_query(spark, "failed_spend").collect()
+    assert (failed.service_name, failed.status_class, failed.failed_requests, failed.failed_cost_usd) == ("checkout", 5, 1, 0.0101)
+    assert round(failed.part_of_spend_pct, 6) == round(100 * 0.0101 / 0.0181, 6)
+
+
+def test_views_follow_the_table(spark, db):
+    t = f"{db}.growing"
+    TB.replace_logs(narrow(spark, series("steady", [0.0004] * 20, latency=50.0)), t)
+    TB.register_views(spark.table(t))
+    TB.append_logs(narrow(spark, series("steady", [0.0004] * 20, latency=90.0) + series("new", [0.0004], latency=7.0)), t)
+    found = {(r.service_name, r.service_p95_ms) for r in spark.table("log_observability_enriched").collect()}
+    assert found == {("steady", 90.0), ("new", 7.0)}
+
+
+def test_view_files_build_on_each_other(spark, tmp_path):
+    (tmp_path / "1_numbers.sql").write_text("SELECT id FROM range(5)")
+    (tmp_path / "2_total.sql").write_text("SELECT sum(id) AS total FROM `1_numbers`")
+    (tmp_path / "notes.txt").write_text("no view")
+    assert TB.register_view_files(spark, str(tmp_path)) == ["1_numbers", "2_total"]
+    assert spark.sql("SELECT total FROM `2_total`").first().total == 10
