@@ -24,7 +24,7 @@ DIMENSION = 16
 # Labelled rows that a model learns from, about, and the length in characters up to which a text may be one.
 SAMPLE_ROWS = 2000
 SAMPLE_LENGTH = 50_000
-WORDS_AT_ONCE = 50_000
+WORDS_AT_ONCE = 10_000
 # A prediction with this score or more is never rejected.
 MOST_REJECTED = 0.4
 

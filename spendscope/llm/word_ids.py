@@ -24,7 +24,7 @@ from spendscope.llm.words import ragged, words_of
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 # Words whose ids a worker keeps.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 300_000
 # Punctuation that a tokenizer splits from a preceding letter or digit; an apostrophe may begin a contraction.
 ENDINGS = string.punctuation.replace("'", "")
 

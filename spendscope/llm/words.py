@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text bytes worked on at once; a longer text is a slice of its own.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 3 << 20
 
 
 class Words(NamedTuple):
@@ -40,7 +40,10 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
 
 def by_slices(texts: pa.Array, work: Callable[[pa.Array], pa.Array], kind: pa.DataType) -> pa.Array:
     """``work`` applied slice by slice, as one array of type ``kind``."""
-    parts = [work(part).cast(kind) for part in slices(texts)]
+    parts = []
+    for part in slices(texts):
+        parts.append(work(part).cast(kind))
+        pa.default_memory_pool().release_unused()
     return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
 
