@@ -8,6 +8,8 @@ each task before the shuffle.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -138,6 +140,55 @@ def cost_latency_series(logs: DataFrame, bucket: str = "hour") -> DataFrame:
     )
 
 
+def cost_latency_correlation(logs: DataFrame) -> DataFrame:
+    """Per service: the hours with costs and latencies, and how hourly spend and mean latency move together.
+
+    ``correlation`` is Pearson's over those hours, 4 places; NULL without hours or where either
+    series is constant.
+    """
+    hourly = (
+        stage_logs(logs)
+        .groupBy("service_name", time_bucket("timestamp", "hour").alias("hour"))
+        .agg(F.sum("estimated_cost_usd").alias("cost"), F.avg("response_ms").alias("latency"))
+    )
+    known = F.col("hour").isNotNull() & F.col("cost").isNotNull() & F.col("latency").isNotNull()
+    cost, latency = (F.when(known, F.col(c)) for c in ("cost", "latency"))
+    varies = lambda c: F.max(c) - F.min(c) > 1e-9 * F.greatest(F.abs(F.max(c)), F.abs(F.min(c)))
+    pearson = safe_div(F.covar_pop(cost, latency), F.stddev_pop(cost) * F.stddev_pop(latency))
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
+    return hourly.groupBy("service_name").agg(
+        F.count_if(known).alias("hours"), half_away(F.when(varies(cost) & varies(latency), bounded), 4).alias("correlation")
+    )
+
+
+def spend_change_drivers(logs: DataFrame, month: date) -> DataFrame:
+    """Per service: the change in spend from the month before ``month``, split by cause.
+
+    ``volume_effect_usd`` is what more or fewer requests cost at the old cost per request, and
+    ``unit_cost_effect_usd`` the rest of the change.  A service without earlier requests owes
+    all its spend to volume.
+    """
+    start = F.trunc(F.lit(month), "month")
+    of_month = F.trunc(F.to_date("timestamp"), "month")
+    now, before = of_month == start, of_month == F.add_months(start, -1)
+    spent = lambda when: F.coalesce(F.sum(F.when(when, F.col("estimated_cost_usd"))), F.lit(0.0))
+    sums = stage_logs(logs).where(now | before).groupBy("service_name").agg(
+        F.count_if(before).alias("previous_requests"), F.count_if(now).alias("current_requests"), spent(before).alias("c0"), spent(now).alias("c1")
+    )
+    old_unit = F.col("c0") / F.nullif("previous_requests", F.lit(0))
+    volume = F.coalesce((F.col("current_requests") - F.col("previous_requests")) * old_unit, F.col("c1"))
+    unit_cost = F.coalesce(F.col("c1") - F.col("current_requests") * old_unit, F.lit(0.0))
+    return sums.select(
+        "service_name",
+        "previous_requests",
+        "current_requests",
+        half_away("c0", 6).alias("previous_cost_usd"),
+        half_away("c1", 6).alias("current_cost_usd"),
+        half_away(volume, 6).alias("volume_effect_usd"),
+        half_away(unit_cost, 6).alias("unit_cost_effect_usd"),
+    )
+
+
 def service_cost_trend(logs: DataFrame) -> DataFrame:
     """Per service and day: requests, spend, unit cost and the change in spend from the service's previous active day.
 

@@ -8,6 +8,7 @@ collected.  They are the entry points a scheduler or notebook calls.
 from __future__ import annotations
 
 import os
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -262,3 +263,12 @@ def register_views_job(spark, data_dir):
 def run_saved_query_job(spark, data_dir, name: str = "failed_spend"):
     TB.register_views(raw_logs(spark, data_dir))
     return TB.run_saved_query(spark, name)
+
+
+# Where spend moves, and with what.
+def cost_latency_correlation_job(spark, data_dir):
+    return R.cost_latency_correlation(raw_logs(spark, data_dir))
+
+
+def spend_change_drivers_job(spark, data_dir, month: date = date(2026, 11, 1)):
+    return R.spend_change_drivers(scan_logs_job(spark, data_dir), month)

@@ -104,12 +104,12 @@ def run_saved_query(spark: SparkSession, name: str, sql_dir: str = SAVED_QUERY_D
         return spark.sql(fh.read())
 
 
-def register_view_files(spark: SparkSession, sql_dir: str) -> list[str]:
-    """Register every ``*.sql`` file of a folder, in file-name order, as a temporary view named as the file.
+def register_view_files(spark: SparkSession, sql_dir: str) -> None:
+    """Run every ``*.sql`` file of a folder in file-name order.
 
-    Each file holds one SELECT, which may use the views before it.  Returns the names.
+    Each file holds one ``CREATE OR REPLACE VIEW`` statement, of a temporary view or a stored
+    one, and may use the views before it and the registered log views.
     """
-    names = sorted(name[:-4] for name in os.listdir(sql_dir) if name.endswith(".sql"))
-    for name in names:
-        run_saved_query(spark, name, sql_dir).createOrReplaceTempView(f"`{name}`")
-    return names
+    for name in sorted(os.listdir(sql_dir)):
+        if name.endswith(".sql"):
+            run_saved_query(spark, name.removesuffix(".sql"), sql_dir)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import duckdb
 import pytest
@@ -148,3 +148,20 @@ def test_times_do_not_depend_on_the_session_zone(spark, zone):
         assert {tuple(r) for r in rolling_cost_frame(logs, chunk_rows=40, block_rows=60, split=True).collect()} == plain
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_cost_latency_correlation_by_hand(spark):
+    hour = timedelta(hours=1)
+    rows = [(T0 + n * hour, "up", "INFO", 200, 10.0 * n, 0.1 * n) for n in range(1, 4)]
+    rows += [(T0 + n * hour, "down", "INFO", 200, -10.0 * n, 0.1 * n) for n in range(1, 4)]
+    rows += [(T0 + n * hour, "flat", "INFO", 200, 10.0 * n, 0.1) for n in range(1, 4)] + [(None, "untimed", "INFO", 200, 1.0, 0.1)]
+    found = {r.service_name: (r.hours, r.correlation) for r in R.cost_latency_correlation(narrow(spark, rows)).collect()}
+    assert found == {"up": (3, 1.0), "down": (3, -1.0), "flat": (3, None), "untimed": (0, None)}
+
+
+def test_spend_change_by_volume_and_unit_cost(spark):
+    october, november = datetime(2026, 10, 31, 23), datetime(2026, 11, 1)
+    rows = series("a", [0.1, 0.3], start=october) + series("a", [0.3] * 3, start=november) + series("new", [0.5], start=november)
+    rows += [(None, "a", "INFO", 200, 1.0, 9.0), (datetime(2026, 12, 1), "a", "INFO", 200, 1.0, 9.0)]
+    found = {r.service_name: tuple(r)[1:] for r in R.spend_change_drivers(narrow(spark, rows), date(2026, 11, 15)).collect()}
+    assert found == {"a": (2, 3, 0.4, 0.9, 0.2, 0.3), "new": (0, 1, 0.0, 0.5, 0.5, 0.0)}

@@ -124,8 +124,9 @@ def test_views_follow_the_table(spark, db):
 
 
 def test_view_files_build_on_each_other(spark, tmp_path):
-    (tmp_path / "1_numbers.sql").write_text("SELECT id FROM range(5)")
-    (tmp_path / "2_total.sql").write_text("SELECT sum(id) AS total FROM `1_numbers`")
+    (tmp_path / "1_numbers.sql").write_text("CREATE OR REPLACE TEMPORARY VIEW numbers AS SELECT id FROM range(5)")
+    (tmp_path / "2_total.sql").write_text("CREATE OR REPLACE TEMPORARY VIEW number_total AS SELECT sum(id) AS total FROM numbers")
     (tmp_path / "notes.txt").write_text("no view")
-    assert TB.register_view_files(spark, str(tmp_path)) == ["1_numbers", "2_total"]
-    assert spark.sql("SELECT total FROM `2_total`").first().total == 10
+    for _ in range(2):
+        TB.register_view_files(spark, str(tmp_path))
+    assert spark.sql("SELECT total FROM number_total").first().total == 10
