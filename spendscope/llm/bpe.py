@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.llm.bpe_trie import TrieEncoder
-from spendscope.llm.word_ids import WordTable, share_tokenizer
+from spendscope.llm.word_ids import WordTable, joined, share_tokenizer
 from spendscope.llm.words import by_slices, once
 
 _encoders: dict[int, tuple[TrieEncoder, WordTable]] = {}
@@ -23,7 +23,7 @@ def _encoder(shared: Broadcast) -> tuple[TrieEncoder, WordTable]:
     if key not in _encoders:
         _encoders.clear()
         trie = TrieEncoder(text)
-        _encoders[key] = trie, WordTable(trie.encode)
+        _encoders[key] = trie, WordTable(lambda words: joined(trie.encode(words)))
     return _encoders[key]
 
 

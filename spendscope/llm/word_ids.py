@@ -12,6 +12,7 @@ import os
 import string
 from array import array
 from collections.abc import Callable, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,10 @@ from tokenizers import Tokenizer
 from spendscope.llm.words import ragged, words_of
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+# What the vocabulary puts after the last letter of a piece.
+WORD_END = "</w>"
+# Words of letters that the tokenizers library encodes as one text.
+WORDS_TOGETHER = 500
 # Words whose ids a worker keeps.
 KEPT_WORDS = 300_000
 # Punctuation that a tokenizer splits from a preceding letter or digit; an apostrophe may begin a contraction.
@@ -47,10 +52,17 @@ class Ids(NamedTuple):
     offsets: np.ndarray
 
 
+def joined(lists: Sequence[Sequence[int]]) -> Ids:
+    """Lists of ids as one array."""
+    lengths = np.fromiter(map(len, lists), np.int64, len(lists))
+    ids = np.fromiter(chain.from_iterable(lists), np.uint32, int(lengths.sum()))
+    return Ids(ids, np.concatenate([[0], np.cumsum(lengths)]))
+
+
 class WordTable:
-    """Ids by word; ``encode`` gives the id lists of new words."""
+    """Ids by word; ``encode`` gives the ids of new words."""
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], kept: int = KEPT_WORDS):
+    def __init__(self, encode: Callable[[list[str]], Ids], kept: int = KEPT_WORDS):
         self.encode, self.kept = encode, kept
         self._clear()
 
@@ -67,9 +79,11 @@ class WordTable:
         """Encode new words; those that differ in case or ending share the work."""
         rows, ids, ends = self.rows, self.ids, self.ends
         parts = [split_ending(w) for w in words]
-        new = [w for w in dict.fromkeys(p for pair in parts for p in pair) if w not in rows]
-        for word, found in zip(new, self.encode(new), strict=True):
-            self._append(word, found)
+        new = [w for w in dict.fromkeys(chain.from_iterable(parts)) if w not in rows]
+        found = self.encode(new)
+        rows.update(zip(new, range(len(ends) - 1, len(ends) - 1 + len(new)), strict=True))
+        ends.frombytes((found.offsets[1:] + len(ids)).astype(np.uint64).tobytes())
+        ids.frombytes(found.ids.tobytes())
         for word, (head, tail) in zip(words, parts, strict=True):
             if word not in rows:
                 a, b = rows[head], rows[tail]
@@ -111,6 +125,46 @@ def split_ending(word: str) -> tuple[str, str]:
     return (head.lower() if head.isascii() else head), word[len(head) :]
 
 
+class LibraryEncoder:
+    """Ids of words by the tokenizers library.
+
+    Words of letters are one piece each, and the last token of a piece is marked in the
+    vocabulary.  So many of them are encoded as one text, and the marks tell them apart.
+    """
+
+    def __init__(self, text: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(text)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(1 + max(vocabulary.values()), bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+
+    def _each(self, words: list[str]) -> Ids:
+        return joined([e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+
+    def _together(self, words: list[str]) -> Ids:
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(self.last[ids]) + 1
+        # Each word has a piece at least; with more pieces than words, some letter was taken apart.
+        if len(ends) != len(words) or ends[-1] != len(ids):
+            return self._each(words)
+        return Ids(ids, np.concatenate([[0], ends]))
+
+    def __call__(self, words: list[str]) -> Ids:
+        letters = np.fromiter(map(str.isalpha, words), bool, len(words))
+        order = np.argsort(~letters, kind="stable")
+        sorted_words, n = [words[i] for i in order.tolist()], int(letters.sum())
+        parts = [self._together(sorted_words[at : min(at + WORDS_TOGETHER, n)]) for at in range(0, n, WORDS_TOGETHER)]
+        parts.append(self._each(sorted_words[n:]))
+        ids = np.concatenate([p.ids for p in parts])
+        lengths = np.concatenate([np.diff(p.offsets) for p in parts])
+        starts, sizes = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        starts[order], sizes[order] = np.cumsum(lengths) - lengths, lengths
+        return Ids(ids[ragged(starts, sizes)], np.concatenate([[0], np.cumsum(sizes)]))
+
+
 _tables: dict[int, WordTable] = {}
 
 
@@ -119,14 +173,6 @@ def library_table(shared: Broadcast) -> WordTable:
     text = shared.value
     key = hash(text)
     if key not in _tables:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(text)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode(words: list[str]) -> list[list[int]]:
-            return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
         _tables.clear()
-        _tables[key] = WordTable(encode)
+        _tables[key] = WordTable(LibraryEncoder(text))
     return _tables[key]
