@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions.numeric import half_away, safe_div
@@ -31,6 +31,52 @@ def latency_histogram(staged: DataFrame) -> DataFrame:
     )
 
 
+def latency_bucket() -> Column:
+    """The whole millisecond nearest to a request's latency; keeps the order of latencies."""
+    return F.rint("response_ms")
+
+
+def percentiles_from_buckets(
+    staged: DataFrame,
+    buckets: DataFrame,
+    quantiles: Mapping[str, float],
+    services: int,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Exact percentiles per service, reading again only the latencies near each percentile.
+
+    ``buckets`` counts the requests (``_rows``) of each ``service_name`` and :func:`latency_bucket`
+    (``_bucket``).  The counts tell which buckets hold the two ranks that a percentile lies
+    between.  Only those buckets need their exact latencies; any value inside the others keeps
+    the ranks right.  So little is shuffled however many distinct latencies there are.
+    Services without a latency have no row.
+    """
+    service = Window.partitionBy("service_name")
+    so_far = service.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = buckets.where(F.col("_bucket").isNotNull()).select(
+        "service_name", "_bucket", "_rows", F.sum("_rows").over(so_far).alias("_to"), F.sum("_rows").over(service).alias("_all")
+    )
+    holds = F.lit(False)
+    for q in quantiles.values():
+        rank = F.floor((F.col("_all") - 1) * F.lit(float(q)))
+        holds = holds | ((F.col("_to") - F.col("_rows") <= rank + 1) & (F.col("_to") > rank))
+    marked = ranked.select("service_name", "_bucket", "_rows", holds.alias("_exact"))
+    wanted = marked.where("_exact").select(F.col("service_name").alias("_w_service"), F.col("_bucket").alias("_w_bucket"))
+    near = join_small(
+        staged.select("service_name", "response_ms"),
+        wanted,
+        F.col("service_name").eqNullSafe(F.col("_w_service")) & (latency_bucket() == F.col("_w_bucket")),
+        "left_semi",
+        2 * len(quantiles) * services,
+        max_broadcast_rows,
+    )
+    exact = near.groupBy("service_name", "response_ms").agg(F.count(F.lit(1)).alias("_rows"))
+    others = marked.where(~F.col("_exact")).select("service_name", F.col("_bucket").alias("response_ms"), "_rows")
+    return exact.unionByName(others).groupBy("service_name").agg(
+        *[F.percentile("response_ms", q, F.col("_rows")).alias(name) for name, q in quantiles.items()]
+    )
+
+
 def service_latency_stats(staged: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
     """Per service: request count, non-null latency count, mean, max and exact percentiles.
 

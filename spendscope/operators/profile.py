@@ -1,10 +1,10 @@
 """One small table of per-service facts that every enrichment plan is sized by.
 
-A single aggregate over a (service, latency) histogram gives, per service, the row
-count, the time span, the latency count, sum and maximum, and exact latency
-percentiles.  The histogram spreads a hot service over many shuffle partitions,
-and its rows are bounded by the distinct latencies (two decimals), not by the
-number of requests.  The table is checkpointed (or, without a checkpoint folder,
+Per service it holds the row count, the time span, the latency count, mean and maximum,
+and exact latency percentiles.  Requests are first counted per service and whole
+millisecond, which spreads a hot service over many tasks and shuffles little; exact
+latencies are read again only around the percentiles.  A profile without percentiles is a
+single aggregate.  The table is checkpointed (or, without a checkpoint folder,
 persisted) and measured once; its totals (services, rows, largest service) decide
 broadcasts and task splits.  A checkpointed table is a plain scan in later plans,
 so plans that read it in several branches can share their shuffles.
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.functions.numeric import safe_div
+from spendscope.operators.percentiles import latency_bucket, percentiles_from_buckets
 from spendscope.operators.sizing import materialize
 
 
@@ -40,27 +41,32 @@ class ServiceProfile:
         quantiles = dict(quantiles or {})
         untimed = F.col("timestamp").isNull()
         untimed_cost = F.when(untimed, F.col("estimated_cost_usd"))
-        hist = staged.groupBy("service_name", "response_ms").agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min("timestamp").alias("_t0"),
-            F.max("timestamp").alias("_t1"),
-            F.sum("response_ms").alias("_s"),
-            F.count_if(untimed).alias("_u"),
-            F.min(untimed_cost).alias("_u0"),
-            F.max(untimed_cost).alias("_u1"),
-        )
-        per_service = hist.groupBy(F.col("service_name").alias("_svc")).agg(
-            F.sum("_n").alias("_rows"),
-            F.min("_t0").alias("_start"),
-            F.max("_t1").alias("_end"),
-            F.sum(F.when(F.col("response_ms").isNotNull(), F.col("_n"))).alias("_latency_rows"),
-            F.sum("_s").alias("_latency_sum"),
+        # A live profile can't measure anything, so it counts exact latencies in one pass.
+        keys = [(F.col("response_ms") if live else latency_bucket()).alias("_bucket")] if quantiles else []
+        counts = staged.groupBy("service_name", *keys).agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.min("timestamp").alias("_start"),
+            F.max("timestamp").alias("_end"),
+            F.count("response_ms").alias("_latency_rows"),
+            F.sum("response_ms").alias("_latency_sum"),
             F.max("response_ms").alias("_latency_max"),
-            F.sum("_u").alias("_untimed_rows"),
-            F.min("_u0").alias("_untimed_cost_min"),
-            F.max("_u1").alias("_untimed_cost_max"),
-            *[F.percentile("response_ms", q, F.col("_n")).alias(name) for name, q in quantiles.items()],
+            F.count_if(untimed).alias("_untimed_rows"),
+            F.min(untimed_cost).alias("_untimed_cost_min"),
+            F.max(untimed_cost).alias("_untimed_cost_max"),
+        )
+        if quantiles and not live:
+            counts = materialize(counts)
+        in_place = quantiles if live else {}
+        per_service = counts.groupBy(F.col("service_name").alias("_svc")).agg(
+            *[F.sum(c).alias(c) for c in ("_rows", "_latency_rows", "_latency_sum", "_untimed_rows")],
+            *[F.min(c).alias(c) for c in ("_start", "_untimed_cost_min")],
+            *[F.max(c).alias(c) for c in ("_end", "_latency_max", "_untimed_cost_max")],
+            *[F.percentile("_bucket", q, F.col("_rows")).alias(name) for name, q in in_place.items()],
         )
+        if quantiles and not live:
+            services = counts.select("service_name").distinct().count()
+            found = percentiles_from_buckets(staged, counts, quantiles, services)
+            per_service = per_service.join(found, F.col("_svc").eqNullSafe(F.col("service_name")), "left").drop("service_name")
         table = per_service.select(
             "*", safe_div(F.col("_latency_sum"), F.col("_latency_rows").cast("double")).alias("_latency_mean")
         ).drop("_latency_sum")

@@ -11,8 +11,9 @@ batch whose commit was not logged.  Each batch is therefore published in steps
 that can all be repeated:
 
 1. the batch's valid rows are written to a staging folder under the checkpoint,
-   named by batch id (skipped when that write already completed), and its
-   rejected deliveries overwrite the batch's own quarantine folder;
+   named by batch id (skipped when that write already completed); before that,
+   its rejected deliveries and its per-service metrics overwrite the batch's own
+   folders;
 2. the staged Parquet files are renamed into the table's folder under names
    derived from the batch id, skipping files already moved;
 3. a marker for the batch is written, and a batch with a marker is skipped.
@@ -31,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spendscope.sources.logs import conform_logs
 from spendscope.sources.tables import ensure_log_table
 from spendscope.sources.wire import decode_log_events, valid_log_events
+from spendscope.streaming.metrics import record_batch_metrics
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -70,7 +72,9 @@ def _publish(spark: SparkSession, staged: str, target_dir: str, batch_id: int) -
             raise OSError(f"could not move {status.getPath()} to {target}; the batch will be repeated")
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, table: str, checkpoint: str, rejected_path: str | None = None) -> None:
+def ingest_batch(
+    batch: DataFrame, batch_id: int, table: str, checkpoint: str, rejected_path: str | None = None, metrics_path: str | None = None
+) -> None:
     """Publish one micro-batch of wire messages into ``table``; safe to repeat for the same batch."""
     spark = batch.sparkSession
     root = checkpoint.rstrip("/")
@@ -85,7 +89,10 @@ def ingest_batch(batch: DataFrame, batch_id: int, table: str, checkpoint: str, r
                 decoded.where(~F.col("is_valid")).select("delivery_id", "value", "reason").write.mode(
                     "overwrite"
                 ).parquet(f"{rejected_path.rstrip('/')}/batch_id={batch_id}")
-            conform_logs(valid_log_events(decoded)).write.mode("overwrite").parquet(staged)
+            valid = conform_logs(valid_log_events(decoded))
+            if metrics_path:
+                record_batch_metrics(valid, batch_id, metrics_path)
+            valid.write.mode("overwrite").parquet(staged)
         finally:
             decoded.unpersist()
     _publish(spark, staged, table_location(spark, table), batch_id)
@@ -101,19 +108,21 @@ def ingest_log_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     query_name: str | None = None,
+    metrics_path: str | None = None,
 ) -> StreamingQuery:
     """Start the ingest of a message stream into ``table``; returns the running query.
 
     The table is created when absent, keeping existing rows.  With
     ``available_now`` the query consumes everything available, commits the last
     partial batch and stops; otherwise it runs on ``processing_time`` triggers
-    until stopped.
+    until stopped.  With ``metrics_path`` it keeps live per-service metrics of what it
+    appended, which :func:`spendscope.streaming.metrics.read_ingest_metrics` reports.
     """
     spark = stream.sparkSession
     ensure_log_table(spark, table)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, batch_id, table, checkpoint, rejected_path)
+        ingest_batch(batch, batch_id, table, checkpoint, rejected_path, metrics_path)
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if query_name:

@@ -40,6 +40,19 @@ def metrics_from_state(state: DataFrame) -> DataFrame:
     ).orderBy(F.col("total_cost_usd").desc_nulls_last(), F.col("service_name").asc_nulls_last())
 
 
+def record_batch_metrics(events: DataFrame, batch_id: int, metrics_path: str) -> None:
+    """Write one micro-batch's per-service sums to a folder of its own, so that repeating the batch changes nothing."""
+    service_metric_state(events).select(*STATE_COLUMNS).write.mode("overwrite").parquet(
+        f"{metrics_path.rstrip('/')}/batch_id={batch_id}"
+    )
+
+
+def read_ingest_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
+    """Live per-service metrics of everything that an ingest has appended, from its recorded batches."""
+    batches = spark.read.parquet(metrics_path)
+    return metrics_from_state(batches.groupBy("service_name").agg(*[F.sum(c).alias(c) for c in STATE_COLUMNS[1:]]))
+
+
 def stream_service_metrics(events: DataFrame, snapshot_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the live metrics query; after each batch ``snapshot_path`` holds the current sums."""
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from spendscope.operators import enrich as E
 from spendscope.operators import rolling as RL
 from spendscope.operators import reports as R
 from spendscope.operators.enrich import ENRICHED_REQUESTS_SQL, EnrichOptions
+from spendscope.operators.profile import ServiceProfile
 from spendscope.operators.quality import diff_tables
 from spendscope.operators.staging import stage_logs
 from spendscope.schema import ENRICHED_BASIC_COLUMNS, ENRICHED_COLUMNS, STAGED_SCHEMA
@@ -212,7 +214,6 @@ def test_untimed_rows_split_by_cost(spark):
 
 
 def test_rows_of_unprofiled_services_are_kept(spark):
-    from spendscope.operators.profile import ServiceProfile
 
     first = narrow(spark, series("known", [0.0004, 0.0005] * 30))
     profile = ServiceProfile(first)
@@ -232,3 +233,20 @@ def test_bursts_are_split_and_stay_exact(spark):
     plain = _rolled(RL.plain_rolling_cost_frame(staged))
     fast = _rolled(RL.rolling_cost_frame(staged, chunk_rows=25, block_rows=60, split=True))
     assert diff_tables(fast, plain, fast.columns).count() == 0
+
+
+def test_percentiles_read_near_their_rank_equal_one_pass(spark):
+    # Made-up latencies: ties, halves between buckets, negatives, and services with one or no latency.
+    latencies = {"a": [0.5, 0.5, 1.5, 1.49, 2.5, -0.4, 0.0, 900.25], "b": [7.0], "c": [None, None], None: [3.2, 3.3, None]}
+    rows = [(s, float(v) if v is not None else None) for s, values in latencies.items() for v in values]
+    logs = spark.createDataFrame(rows, "service_name string, response_ms double").selectExpr(
+        "*", "TIMESTAMP_NTZ'2026-01-01 00:00:00' AS timestamp", "1.0D AS estimated_cost_usd"
+    )
+    quantiles = {"low": 0.0, "middle": 0.5, "tail": 0.95, "high": 1.0}
+    found = {r["_svc"]: r for r in ServiceProfile(logs, quantiles).table.collect()}
+    assert set(found) == set(latencies)
+    for service, values in latencies.items():
+        known = [v for v in values if v is not None]
+        assert (found[service]["_rows"], found[service]["_latency_rows"]) == (len(values), len(known))
+        for name, q in quantiles.items():
+            assert found[service][name] == (pytest.approx(np.quantile(known, q)) if known else None)

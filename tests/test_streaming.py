@@ -19,6 +19,7 @@ from spendscope.streaming.anomalies import frame_statistics, stream_cost_anomali
 from spendscope.streaming.ingest import ingest_log_stream
 from spendscope.streaming.metrics import (
     read_error_triage,
+    read_ingest_metrics,
     read_service_metrics,
     stream_error_triage,
     stream_service_metrics,
@@ -51,14 +52,14 @@ def test_ingest_equals_batch_and_resumes(spark, wire, tmp_path):
     table, landing, cp = f"{db}.logs", str(tmp_path / "landing"), str(tmp_path / "cp")
     cut = F.col("delivery_id") < F.lit(wire.approxQuantile("delivery_id", [0.5], 0.0)[0])
     n = _land(spark, wire.where(cut), landing, 3)
-    ingest_log_stream(read_log_stream(spark, landing, 2), table, cp, rejected_path=str(tmp_path / "rej")).awaitTermination()
+    ingest_log_stream(read_log_stream(spark, landing, 2), table, cp, rejected_path=str(tmp_path / "rej"), metrics_path=str(tmp_path / "live")).awaitTermination()
     spark.catalog.refreshTable(table)
     first = spark.table(table).count()
     assert first == W.decode_log_events(wire.where(cut)).where("is_valid").count()
     _land(spark, wire.where(~cut), landing, 3, start=n)
-    ingest_log_stream(read_log_stream(spark, landing, 2), table, cp, rejected_path=str(tmp_path / "rej")).awaitTermination()
+    ingest_log_stream(read_log_stream(spark, landing, 2), table, cp, rejected_path=str(tmp_path / "rej"), metrics_path=str(tmp_path / "live")).awaitTermination()
     # A third start finds nothing new and must not repeat anything.
-    ingest_log_stream(read_log_stream(spark, landing, 2), table, cp, rejected_path=str(tmp_path / "rej")).awaitTermination()
+    ingest_log_stream(read_log_stream(spark, landing, 2), table, cp, rejected_path=str(tmp_path / "rej"), metrics_path=str(tmp_path / "live")).awaitTermination()
     spark.catalog.refreshTable(table)
     got = spark.table(table)
     want = W.valid_log_events(W.decode_log_events(wire))
@@ -68,6 +69,8 @@ def test_ingest_equals_batch_and_resumes(spark, wire, tmp_path):
     assert diff_tables(got.where(fixed), want.where(fixed), LOG_COLUMNS).count() == 0
     rejected = spark.read.parquet(str(tmp_path / "rej"))
     assert rejected.count() + got.count() == wire.count()
+    live = R.live_service_metrics(want)
+    assert diff_tables(read_ingest_metrics(spark, str(tmp_path / "live")), live, live.columns).count() == 0
 
 
 def test_stream_metrics_equal_batch(spark, wire, tmp_path):
