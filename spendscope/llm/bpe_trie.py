@@ -17,7 +17,7 @@ from collections.abc import Sequence
 
 import regex
 
-WORD_END = "</w>"
+from spendscope.llm.word_ids import WORD_END
 # Words in one trie.
 TRIE_WORDS = 20_000
 
@@ -47,10 +47,19 @@ class TrieEncoder:
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.rank = {pair: rank for rank, pair in enumerate(pairs)}
         self.halves = {a + b: (a, b) for a, b in reversed(pairs)}
-        self.longest = max(map(len, self.vocabulary))
+        self.reach = self._reach()
         self.edges: tuple[dict, dict] = {}, {}
         self.follows: dict[tuple[str, str], bool] = {}
 
+    def _reach(self) -> dict[str, int]:
+        """The letters in the longest token by its last three letters (and word end)."""
+        reach: dict[str, int] = {}
+        for token in self.vocabulary:
+            body = token.removesuffix(WORD_END)
+            key = body[-3:] + token[len(body) :]
+            reach[key] = max(reach.get(key, 0), len(body))
+        return reach
+
     def _edge(self, token: str, side: int) -> list[tuple[str, float]]:
         """The symbols that stand at a token's left (0) or right (1) edge while it is merged, each with the rank that ends it."""
         if token not in self.edges[side]:
@@ -81,9 +90,10 @@ class TrieEncoder:
 
     def _last(self, prefix: str, tokens: list[str], end: str = "") -> str:
         """The last token of a prefix, given those of the shorter ones."""
-        for start in range(max(0, len(prefix) - self.longest), len(prefix)):
+        size, vocabulary = len(prefix), self.vocabulary
+        for start in range(max(0, size - self.reach.get(prefix[-3:] + end, 2)), size):
             token = prefix[start:] + end
-            if token in self.vocabulary and (start == 0 or self.may_follow(tokens[start], token)):
+            if token in vocabulary and (start == 0 or self.may_follow(tokens[start], token)):
                 return token
         raise ValueError(f"the vocabulary lacks a letter of {prefix!r}")
 
