@@ -19,6 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendscope.llm.minhash import near_groups, signatures
+from spendscope.llm.shared import kept
 from spendscope.llm.word_ids import library_table, share_tokenizer
 from spendscope.llm.words import by_slices, once
 
@@ -127,7 +129,23 @@ def pack(df: DataFrame, documents: int, sequence_tokens: int = SEQUENCE_TOKENS,
     return ordered.mapInArrow(fill, f"doc_id {kind}, piece bigint, piece_start bigint, n_tokens bigint, sequence bigint, offset bigint")
 
 
+def join_near_copies(df: DataFrame) -> DataFrame:
+    """``df`` with one ``cluster`` for all texts that are nearly the same, and without their ``signature``.
+
+    ``cluster`` must tell different texts apart; one without near copies keeps its own.
+    """
+    groups = near_groups(df, "cluster", "signature").withColumnRenamed("node", "cluster")
+    return df.drop("signature").join(groups, "cluster", "left").withColumn("cluster", F.coalesce("component", "cluster")).drop("component")
+
+
 def pack_documents(df: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """Measure and pack whole documents; see ``pack``."""
+    """Measure and pack whole documents, near copies apart; see ``pack``."""
+
+    @once
+    @F.arrow_udf("array<smallint>")
+    def signed(texts: pa.Array) -> pa.Array:
+        return by_slices(texts, signatures, pa.list_(pa.int16()))
+
     rows = df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(source).alias("source"))
-    return pack(measure_texts(rows, tokenizer_path).drop("text"), df.count())
+    measured = kept(measure_texts(rows, tokenizer_path).withColumn("signature", signed("text")).drop("text"), "measured")
+    return pack(join_near_copies(measured), measured.count())

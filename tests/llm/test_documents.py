@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from spendscope.llm.components import connected_components
 from spendscope.llm.language import fit_language_model, identify_language
-from spendscope.llm.packing import pack
+from spendscope.llm.packing import pack, pack_documents
 from spendscope.llm.personal import find_personal_data, fit_personal_field
 from spendscope.llm.personal import pattern_spans as personal_patterns
 from spendscope.llm.quality_rules import judge_quality
 from spendscope.llm.secrets import find_secrets, fit_secret_field, redact
 from spendscope.llm.secrets import pattern_spans as secret_patterns
 from spendscope.llm.simhash import first_of_each_group, near_duplicates
+from spendscope.llm.word_ids import tokenizer_path
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 PLAIN = "the river runs past the old mill and on to the sea where ships wait for the tide to turn"
@@ -136,6 +137,18 @@ def test_packing_keeps_everything_and_every_constraint(spark):
     assert pack(df.where(F.lit(False)), 0).count() == 0
 
 
+def test_near_copies_from_different_sources_never_share_a_sequence(spark):
+    made = np.random.default_rng(5)
+    base = [str(w) for w in made.integers(0, 10**6, 120)]
+    near = [" ".join([*base[:n], "changed", *base[n + 1 : 100], "again", *base[101:]]) for n in range(0, 90, 10)]
+    others = [" ".join(map(str, made.integers(0, 10**6, 20))) for _ in range(20)]
+    rows = [(n, t, f"s{n}") for n, t in enumerate([*near, *others, None, "", "one two"])]
+    pieces = pack_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), tokenizer_path()).collect()
+    assert {p["doc_id"] for p in pieces} == set(range(len(rows)))
+    assert len({p["sequence"] for p in pieces if p["doc_id"] < len(near)}) == len(near)
+    assert len({p["sequence"] for p in pieces}) == len(near)
+
+
 @pytest.mark.parametrize("distance", [1, 8])
 def test_simhash_refuses_distances_without_whole_halves(spark, distance):
     with pytest.raises(ValueError, match="max_distance"):
