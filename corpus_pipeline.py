@@ -1,7 +1,8 @@
 """From raw documents to training sequences, in five stages.
 
 Each stage takes the documents that the one before kept.  All but the last return the
-columns of ``documents``; the last returns the pieces of the training sequences.
+columns of ``documents``; the last returns the pieces of the training sequences with their
+token ids.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into training sequences."""
-    return pack_documents(docs, tokenizer_path())
+    return pack_documents(docs, tokenizer_path(), end_id=1)
 
 
 STAGES = [

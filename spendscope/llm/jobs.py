@@ -109,4 +109,4 @@ def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def packing_job(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into training sequences."""
-    return pack_documents(_table(spark, folder, "documents"), tokenizer_path())
+    return pack_documents(_table(spark, folder, "documents"), tokenizer_path(), end_id=1)

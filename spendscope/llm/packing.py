@@ -79,25 +79,29 @@ class Bins:
         return None
 
 
-def measure_texts(df: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
-    """``df`` with ``n_tokens`` of each whole text, an end mark included, and ``cluster``, a hash that texts with the same tokens share.
+def encode_documents(df: DataFrame, tokenizer_path: str, end_id: int, text: str = "text") -> DataFrame:
+    """``df`` with ``token_ids`` of each whole text, ``end_id`` last, their number ``n_tokens`` and ``cluster``, a hash of them.
 
     A null text is empty.  Columns of ``df`` with these names are replaced.
     """
     shared = share_tokenizer(df.sparkSession, tokenizer_path)
+    kind = pa.struct([("token_ids", pa.list_(pa.int32())), ("cluster", pa.int64())])
 
     def work(texts: pa.Array) -> pa.Array:
         found = library_table(shared).texts(texts)
         data, ends = found.ids.tobytes(), found.offsets.tolist()
         codes = np.array([xxhash.xxh64_intdigest(data[4 * a : 4 * b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], np.uint64)
-        return pa.StructArray.from_arrays([pa.array(np.diff(found.offsets) + 1), pa.array(codes.view(np.int64))], names=["n_tokens", "cluster"])
+        ids = np.insert(found.ids.view(np.int32), found.offsets[1:], end_id)
+        lists = pa.ListArray.from_arrays(pa.array(found.offsets + np.arange(len(ends)), pa.int32()), pa.array(ids))
+        return pa.StructArray.from_arrays([lists, pa.array(codes.view(np.int64))], names=["token_ids", "cluster"])
 
     @once
-    @F.arrow_udf("n_tokens bigint, cluster bigint")
-    def measured(texts: pa.Array) -> pa.Array:
-        return by_slices(texts, work, pa.struct([("n_tokens", pa.int64()), ("cluster", pa.int64())]))
+    @F.arrow_udf("token_ids array<int>, cluster bigint")
+    def encoded(texts: pa.Array) -> pa.Array:
+        return by_slices(texts, work, kind)
 
-    return df.withColumn("_size", measured(F.col(text))).withColumns({"n_tokens": F.col("_size.n_tokens"), "cluster": F.col("_size.cluster")}).drop("_size")
+    found = df.withColumn("_found", encoded(F.col(text)))
+    return found.withColumns({"token_ids": F.col("_found.token_ids"), "n_tokens": F.size("_found.token_ids").cast("bigint"), "cluster": F.col("_found.cluster")}).drop("_found")
 
 
 def pack(df: DataFrame, documents: int, sequence_tokens: int = SEQUENCE_TOKENS, doc_id: str = "doc_id", source: str = "source") -> DataFrame:
@@ -107,13 +111,17 @@ def pack(df: DataFrame, documents: int, sequence_tokens: int = SEQUENCE_TOKENS,
     ``piece`` from 0, ``piece_start`` (tokens of the document before it), ``n_tokens``,
     ``sequence`` and ``offset`` (tokens of the sequence before it).  Pieces of one sequence have
     different sources and clusters; a null source counts as a source, and the pieces of a
-    document never meet.  Rows without tokens get no piece.
+    document never meet.  Rows without tokens get no piece.  If ``df`` has ``token_ids``, each
+    piece comes with its own.
     """
+    ids = [c for c in df.columns if c == "token_ids"]
     tasks = max(1, math.ceil(documents / TASK_DOCUMENTS))
     marks = lambda c, salt: F.pmod(F.xxhash64(F.col(c), F.lit(salt)), F.lit(MARK_BITS)).cast("int")
     pieces = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("n_tokens") - 1) / sequence_tokens)))
-    cut = df.where("n_tokens > 0").select(F.col(doc_id).alias("doc_id"), marks(source, "source").alias("source"), marks("cluster", "cluster").alias("cluster"), "n_tokens", pieces.alias("piece"))
+    cut = df.where("n_tokens > 0").select(F.col(doc_id).alias("doc_id"), marks(source, "source").alias("source"), marks("cluster", "cluster").alias("cluster"), "n_tokens", *ids, pieces.alias("piece"))
     sized = cut.withColumn("piece_start", F.col("piece") * sequence_tokens).withColumn("n_tokens", F.least(F.lit(sequence_tokens), F.col("n_tokens") - F.col("piece_start")))
+    if ids:
+        sized = sized.withColumn("token_ids", F.slice("token_ids", (F.col("piece_start") + 1).cast("int"), F.col("n_tokens").cast("int")))
     ordered = sized.repartition(tasks, F.xxhash64("doc_id", "piece")).sortWithinPartitions(F.desc("n_tokens"), "cluster", "doc_id", "piece", "source")
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,11 +130,11 @@ def pack(df: DataFrame, documents: int, sequence_tokens: int = SEQUENCE_TOKENS,
             columns = [batch[c].to_pylist() for c in ("n_tokens", "source", "cluster")]
             put = [bins.put(size, 1 << s, 1 << c) for size, s, c in zip(*columns, strict=True)]
             placed = [pa.array([first + b for b, _ in put], pa.int64()), pa.array([o for _, o in put], pa.int64())]
-            kept = ["doc_id", "piece", "piece_start", "n_tokens"]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *placed], [*kept, "sequence", "offset"])
+            same = ["doc_id", "piece", "piece_start", "n_tokens"]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in same), *placed, *(batch[c] for c in ids)], [*same, "sequence", "offset", *ids])
 
     kind = df.schema[doc_id].dataType.simpleString()
-    return ordered.mapInArrow(fill, f"doc_id {kind}, piece bigint, piece_start bigint, n_tokens bigint, sequence bigint, offset bigint")
+    return ordered.mapInArrow(fill, f"doc_id {kind}, piece bigint, piece_start bigint, n_tokens bigint, sequence bigint, offset bigint" + ", token_ids array<int>" * len(ids))
 
 
 def join_near_copies(df: DataFrame) -> DataFrame:
@@ -138,8 +146,8 @@ def join_near_copies(df: DataFrame) -> DataFrame:
     return df.drop("signature").join(groups, "cluster", "left").withColumn("cluster", F.coalesce("component", "cluster")).drop("component")
 
 
-def pack_documents(df: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """Measure and pack whole documents, near copies apart; see ``pack``."""
+def pack_documents(df: DataFrame, tokenizer_path: str, end_id: int, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """Encode and pack whole documents, near copies apart; see ``pack``.  Every piece holds its ``token_ids``, and ``end_id`` ends each document."""
 
     @once
     @F.arrow_udf("array<smallint>")
@@ -147,5 +155,5 @@ def pack_documents(df: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", t
         return by_slices(texts, signatures, pa.list_(pa.int16()))
 
     rows = df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(source).alias("source"))
-    measured = kept(measure_texts(rows, tokenizer_path).withColumn("signature", signed("text")).drop("text"), "measured")
-    return pack(join_near_copies(measured), measured.count())
+    encoded = kept(encode_documents(rows, tokenizer_path, end_id).withColumn("signature", signed("text")).drop("text"), "encoded")
+    return pack(join_near_copies(encoded), encoded.count())

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from spendscope.llm.components import connected_components
 from spendscope.llm.language import fit_language_model, identify_language
@@ -143,12 +144,27 @@ def test_near_copies_from_different_sources_never_share_a_sequence(spark):
     near = [" ".join([*base[:n], "changed", *base[n + 1 : 100], "again", *base[101:]]) for n in range(0, 90, 10)]
     others = [" ".join(map(str, made.integers(0, 10**6, 20))) for _ in range(20)]
     rows = [(n, t, f"s{n}") for n, t in enumerate([*near, *others, None, "", "one two"])]
-    pieces = pack_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), tokenizer_path()).collect()
+    pieces = pack_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), tokenizer_path(), end_id=1).collect()
     assert {p["doc_id"] for p in pieces} == set(range(len(rows)))
     assert len({p["sequence"] for p in pieces if p["doc_id"] < len(near)}) == len(near)
     assert len({p["sequence"] for p in pieces}) == len(near)
 
 
+def test_sequences_hold_the_masked_text(spark):
+    field = fit_secret_field([SECRET.replace("old", f"old{n}") for n in range(40)] + [PLAIN + f" {n}" for n in range(40)])
+    long = " ".join([PLAIN] * 150)
+    rows = [(0, SECRET, "a"), (1, long, "b"), (None, "no id", "c"), (None, None, "d")]
+    masked = redact(find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"), field))
+    pieces = pack_documents(masked, tokenizer_path(), end_id=1).orderBy("doc_id", "piece").collect()
+    assert all(len(p["token_ids"]) == p["n_tokens"] for p in pieces)
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    ids = lambda text: [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+    own = lambda doc_id: [i for p in pieces if p["doc_id"] == doc_id for i in p["token_ids"]]
+    assert own(0) == ids(SECRET.replace(f'token = "{HEX}', "[SECRET]"))
+    assert own(1) == ids(long) and len(own(1)) > 2048
+    assert sorted(p["token_ids"] for p in pieces if p["doc_id"] is None) == sorted([ids("no id"), [1]])
+
+
 @pytest.mark.parametrize("distance", [1, 8])
 def test_simhash_refuses_distances_without_whole_halves(spark, distance):
     with pytest.raises(ValueError, match="max_distance"):
