@@ -86,6 +86,15 @@ def link_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
     return connected_components(near, "a", "b").withColumnRenamed("node", "fingerprint")
 
 
+def _classes(prints: DataFrame, max_distance: int) -> DataFrame:
+    """The ``component`` of each fingerprint in ``prints``, and ``component_id``, the smallest ``doc_id`` in it."""
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    linked = link_fingerprints(distinct, max_distance)
+    named = distinct.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    ids = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return named.join(ids, "component").select("fingerprint", "component", "component_id")
+
+
 def near_duplicates(df: DataFrame, shingle_words: int = 3, max_distance: int = 2, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``df``: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id it is linked to, directly or through others.
 
@@ -94,16 +103,20 @@ def near_duplicates(df: DataFrame, shingle_words: int = 3, max_distance: int = 2
     unless it has no other id.
     """
     prints = kept(add_fingerprints(df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), shingle_words).drop("text"), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    linked = link_fingerprints(distinct, max_distance)
-    named = distinct.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    ids = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = named.join(ids, "component").select("fingerprint", "component_id")
-    return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(_classes(prints, max_distance), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def first_of_each_group(df: DataFrame, shingle_words: int = 3, max_distance: int = 2, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``df`` whose id is the smallest of its group of near-duplicates; ``doc_id`` is expected to be unique."""
-    groups = near_duplicates(df, shingle_words, max_distance, doc_id, text)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(doc_id))
-    return df.join(first, doc_id, "left_semi")
+    """One row of ``df`` for each group of near-duplicates: that with the smallest id, null ids last.
+
+    Among rows that repeat this id, a hash of the text decides, and then the order in which they were read.
+    """
+    number, fingerprint = "_row", "_fingerprint"
+    # Row numbers are written with the rows, so that they can't change between two readings.
+    rows = kept(add_fingerprints(df, shingle_words, text, fingerprint).withColumn(number, F.monotonically_increasing_id()), "rows")
+    prints = rows.select(F.col(doc_id).alias("doc_id"), F.col(fingerprint).alias("fingerprint"), F.xxhash64(text).alias("code"), number)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "code", number)
+    # Fingerprints that repeat are settled before groups are looked up.
+    firsts = prints.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    chosen = firsts.join(_classes(prints, max_distance), "fingerprint").groupBy("component").agg(F.min("first").alias("first"))
+    return rows.join(chosen.select(F.col(f"first.{number}").alias(number)), number, "left_semi").select(df.columns)

@@ -54,6 +54,12 @@ def test_simhash_groups_equal_brute_force(spark):
     assert near_duplicates(table(spark, [])).count() == 0
 
 
+def test_one_row_stays_of_each_group_whatever_its_ids(spark):
+    rows = [(None, "alone and without an id"), (None, PLAIN), (7, PLAIN), (7, PLAIN), (7, PLAIN.upper()), (9, PLAIN), (None, "b " * 9), (None, "b " * 9), (7, "another text under the same id")]
+    found = [tuple(r) for r in first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted((i or 0, t.lower()) for i, t in found) == [(0, "alone and without an id"), (0, "b " * 9), (7, "another text under the same id"), (7, PLAIN)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(n, n + 1) for n in range(60)] + [(100, 101), (101, 100)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links, "a", "b").collect()}
