@@ -1,6 +1,7 @@
 """Approximate nearest neighbours by inner product, with a forest of hash prefixes.
 
-The vectors are dealt into blocks.  In a block every tree is a sorted array of long hash
+The vectors are dealt into blocks and the queries into parts, and each task searches one
+block for one part, so that what it holds does not grow with the table.  In a block every tree is a sorted array of long hash
 strings, whose bits tell on which side of random hyperplanes a vector lies.  A query
 descends to its longest matching prefix in each tree; all trees then shorten their prefixes
 together, bit by bit, until they hold enough candidates, which are scored exactly.
@@ -19,6 +20,8 @@ from spendscope.llm.shared import kept
 
 TREES = 32
 BLOCK_ROWS = 8192
+# Queries that are put to a block in one task, about.
+PART_QUERIES = 32_768
 # Tree entries, repeats included, that a search collects in a block.
 SEARCHED = 6500
 QUERIES_AT_ONCE = 2048
@@ -88,7 +91,14 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest_neighbours(df: DataFrame, queries: Column, k: int, vec_id: str = "vec_id", vector: str = "embedding", trees: int = TREES, block_rows: int = BLOCK_ROWS, searched: int = SEARCHED) -> DataFrame:
+def in_parts(asked: DataFrame, blocks: int, part_queries: int) -> tuple[DataFrame, int]:
+    """Every query once for each ``block``, dealt into ``part``s of about ``part_queries``, and how many parts there are."""
+    parts = max(1, math.ceil(asked.count() / part_queries))
+    part = F.pmod(F.xxhash64("vec_id", F.lit("part")), F.lit(parts)).cast("int")
+    return asked.withColumn("part", part).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))), parts
+
+
+def nearest_neighbours(df: DataFrame, queries: Column, k: int, vec_id: str = "vec_id", vector: str = "embedding", trees: int = TREES, block_rows: int = BLOCK_ROWS, searched: int = SEARCHED, part_queries: int = PART_QUERIES) -> DataFrame:
     """The ``k`` nearest other rows found for each row of ``df`` where ``queries`` holds.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product; ties go to
@@ -101,8 +111,8 @@ def nearest_neighbours(df: DataFrame, queries: Column, k: int, vec_id: str = "ve
     first = rows.select("vec_id", "vector").withColumn("copy", copy).where(F.col("copy") <= k + 1)
     index = kept(first.groupBy("vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")).withColumn("width", F.size("vector")), "vectors")
     blocks = max(1, math.ceil(index.count() / block_rows))
-    dealt = index.withColumn("block", F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(blocks)).cast("int"))
-    asked = rows.where("asked").select("vec_id", "vector", F.size("vector").alias("width"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    asked, parts = in_parts(rows.where("asked").select("vec_id", "vector", F.size("vector").alias("width")), blocks, part_queries)
+    dealt = index.withColumn("block", F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(blocks)).cast("int")).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
 
     def search(block: pa.Table, asked: pa.Table) -> pa.Table:
         names, scores, ids = [], [], []
@@ -120,6 +130,6 @@ def nearest_neighbours(df: DataFrame, queries: Column, k: int, vec_id: str = "ve
                     ids += [i for _, i in pairs]
         return pa.table({"query_id": pa.array(names, pa.int64()), "vec_id": pa.array(ids, pa.int64()), "score": pa.array(scores, pa.float64())})
 
-    found = dealt.groupBy("width", "block").cogroup(asked.groupBy("width", "block")).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+    found = dealt.groupBy("width", "block", "part").cogroup(asked.groupBy("width", "block", "part")).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

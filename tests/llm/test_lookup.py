@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spendscope.llm.neighbours import nearest_neighbours
+from spendscope.llm.neighbours import in_parts, nearest_neighbours
 from spendscope.llm.url_filter import UrlRule, filter_urls, host_word_rule, site_rule
 
 
@@ -54,3 +54,13 @@ def test_neighbours_reach_high_recall_and_exact_scores(spark):
         hits += len({r["vec_id"] for r in near} & set(best))
     assert hits >= 0.9 * 20 * len(found)
     assert [r["vec_id"] for r in found[100]] == list(range(101, 121))
+
+
+def test_queries_are_searched_in_parts_of_bounded_size(spark):
+    random = np.random.default_rng(8)
+    df = spark.createDataFrame([(n, random.normal(size=8).tolist()) for n in range(600)], "vec_id long, embedding array<double>")
+    dealt, parts = in_parts(df, blocks=3, part_queries=50)
+    sizes = [r["count"] for r in dealt.groupBy("block", "part").count().collect()]
+    assert parts == 12 and len(sizes) == 36 and sum(sizes) == 3 * 600 and max(sizes) < 100
+    search = lambda **limits: sorted(map(tuple, nearest_neighbours(df, F.col("vec_id") % 2 == 0, k=5, block_rows=200, **limits).collect()))
+    assert search(part_queries=50) == search()
