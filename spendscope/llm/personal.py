@@ -1,9 +1,9 @@
 """Personal data in texts: fixed patterns, and a skip-chain conditional random field for what they miss.
 
 The field labels words by their shape and surroundings.  Besides the links between
-neighbouring words, words of a document that are the same, or hold the same digits, share a
-link however far apart they are; belief propagation over all links makes their labels agree.
-So a number that one place presents as a phone is also known where it stands bare.
+neighbouring words, all words of a document that are the same, or hold the same digits, are
+linked to one shared node, however many and far apart they are; belief propagation makes their
+labels agree.  So a number that one place presents as a phone is also known wherever it stands bare.
 """
 
 from __future__ import annotations
@@ -129,32 +129,59 @@ def marked_words(texts: pa.Array) -> Marked:
     return Marked(shapes[own], inside(at - 1), inside(at + 1), text, at - words.offsets[text], like[own])
 
 
-def _links(words: Marked) -> tuple[np.ndarray, np.ndarray, int]:
-    """Pairs of linked words, neighbours first, and how many of those there are; like words are linked to the next one."""
-    beside = np.flatnonzero((np.diff(words.text) == 0) & (np.diff(words.place) == 1))
+def _beside(words: Marked) -> np.ndarray:
+    """Words whose next one is marked too."""
+    return np.flatnonzero((np.diff(words.text) == 0) & (np.diff(words.place) == 1))
+
+
+def _alike(words: Marked) -> tuple[np.ndarray, np.ndarray]:
+    """The words that have their like in their text, group by group, and the number of each one's group."""
     order = np.lexsort((words.place, words.like, words.text))
-    same = np.flatnonzero((np.diff(words.text[order]) == 0) & (np.diff(words.like[order]) == 0))
-    return np.concatenate([beside, order[same]]), np.concatenate([beside + 1, order[same + 1]]), len(beside)
+    first = np.ones(len(order), bool)
+    first[1:] = (np.diff(words.text[order]) != 0) | (np.diff(words.like[order]) != 0)
+    group = np.cumsum(first) - 1
+    several = np.bincount(group, minlength=1)[group] > 1
+    return order[several], np.unique(group[several], return_inverse=True)[1]
+
+
+def _from_others(shown: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """For each row and column of ``shown``, the most that another row of its group has there."""
+    starts = np.flatnonzero(np.diff(group, prepend=-1))
+    most = np.maximum.reduceat(shown, starts)[group]
+    top = shown == most
+    shared = np.add.reduceat(top, starts, dtype=np.int64)[group] > 1
+    second = np.maximum.reduceat(np.where(top, -np.inf, shown), starts)[group]
+    return np.where(top & ~shared, second, most)
 
 
 def beliefs(field: Field, words: Marked) -> np.ndarray:
-    """Chance of each label for each word after some rounds of loopy belief propagation."""
+    """Chance of each label for each word after some rounds of loopy belief propagation.
+
+    A group of like words passes on the strongest sign of each label that any of them shows.
+    Places that show nothing are silent, so they don't outvote the one that does.
+    """
     own = field.own[words.shape] * field.before[words.before] * field.after[words.after]
     own /= own.sum(axis=1, keepdims=True)
-    a, b, beside = _links(words)
+    a = _beside(words)
+    b = a + 1
+    alike, group = _alike(words)
     labels = own.shape[1]
     like = np.ones((labels, labels)) + (LIKE - 1) * np.eye(labels)
+    share = lambda t: t / t.sum(axis=1, keepdims=True)
     ahead, back = np.full((2, len(a), labels), 1.0 / labels)
+    told = np.full((len(alike), labels), 1.0 / labels)
     now = own
-    for _ in range(ROUNDS if len(a) else 0):
-        to_b, to_a = now[a] / back, now[b] / ahead
-        new_ahead = np.concatenate([to_b[:beside] @ field.chain, to_b[beside:] @ like])
-        new_back = np.concatenate([to_a[:beside] @ field.chain.T, to_a[beside:] @ like])
-        ahead = (ahead + new_ahead / new_ahead.sum(axis=1, keepdims=True)) / 2
-        back = (back + new_back / new_back.sum(axis=1, keepdims=True)) / 2
+    for _ in range(ROUNDS if len(a) or len(alike) else 0):
+        new_ahead, new_back = share(now[a] / back @ field.chain), share(now[b] / ahead @ field.chain.T)
+        if len(alike):
+            shown = np.log(now[alike] / told)
+            others = np.maximum(_from_others(shown - shown[:, :1], group), 0)
+            told = (told + share(share(np.exp(others - others.max(axis=1, keepdims=True))) @ like)) / 2
+        ahead, back = (ahead + new_ahead) / 2, (back + new_back) / 2
         sent = np.zeros_like(own)
         np.add.at(sent, b, np.log(ahead))
         np.add.at(sent, a, np.log(back))
+        sent[alike] += np.log(told)
         power = np.log(own) + sent
         power = np.exp(power - power.max(axis=1, keepdims=True))
         now = np.maximum(power / power.sum(axis=1, keepdims=True), 1e-12)
@@ -172,8 +199,8 @@ def fit_personal_field(texts: Sequence[str]) -> Field:
         label = np.array([next((1 + KINDS.index(s.kind) for s in spans if places[p][0] < s.end and places[p][1] > s.start), 0) for p in words.place], np.int64)
         for table, values in ((own, words.shape), (before, words.before), (after, words.after)):
             np.add.at(table, (values, label), 1)
-        a, b, beside = _links(words)
-        np.add.at(chain, (label[a[:beside]], label[b[:beside]]), 1)
+        beside = _beside(words)
+        np.add.at(chain, (label[beside], label[beside + 1]), 1)
     rows = lambda t: t / t.sum(axis=1, keepdims=True)
     share = before.sum(axis=0) / before.sum()
     pull = chain / chain.sum() / np.outer(chain.sum(axis=1), chain.sum(axis=0)) * chain.sum() ** 2

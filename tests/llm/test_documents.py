@@ -120,7 +120,17 @@ def test_personal_data_by_pattern_and_by_link(spark):
     texts = [*ODD, CONTACT, CONTACT + ", that is 555-0147 again"]
     found = {r["doc_id"]: [s["kind"] for s in r["personal"]] for r in find_personal_data(table(spark, texts), field).collect()}
     assert all(found[n] == [] for n in range(len(ODD)))
-    assert found[len(ODD)] == ["email", "phone"] and found[len(ODD) + 1][:2] == ["email", "phone"]
+    assert found[len(ODD)] == ["email", "phone"] and found[len(ODD) + 1] == ["email", "phone", "phone+"]
+
+
+def test_a_number_shown_once_as_a_phone_is_known_wherever_it_repeats(spark):
+    # Made-up numbers.
+    shown, bare = "tel: +12125550{} by noon", "then 12125550{} came up"
+    learned = [shown.format(n) for n in range(100, 400)] + [bare.replace(" ", " +", 1).format(n) for n in range(100, 120)] + [bare.format(n) for n in range(100, 190)]
+    repeated = " ".join([bare.format(147)] * 40)
+    texts = [repeated.replace("then", "tel:", 1), bare.format(147)]
+    found = {r["doc_id"]: [s["kind"] for s in r["personal"]] for r in find_personal_data(table(spark, texts), fit_personal_field(learned)).collect()}
+    assert found == {0: ["phone+"] * 40, 1: []}
 
 
 def test_packing_keeps_everything_and_every_constraint(spark):
