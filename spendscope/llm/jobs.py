@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.llm.bpe import decode_ids, encode_texts
+from spendscope.llm.hard_negatives import mine_hard_negatives
 from spendscope.llm.language import fit_language_model, identify_language, sample_labelled
 from spendscope.llm.neighbours import nearest_neighbours
 from spendscope.llm.packing import pack_documents
@@ -14,11 +15,12 @@ from spendscope.llm.personal import find_personal_data, learn_personal_data
 from spendscope.llm.quality_rules import judge_quality
 from spendscope.llm.secrets import FOUND, find_secrets, learn_secrets
 from spendscope.llm.secrets import KINDS as SECRET_KINDS
-from spendscope.llm.shared import shared_folder
+from spendscope.llm.shared import kept, shared_folder
 from spendscope.llm.simhash import near_duplicates
 from spendscope.llm.spans import written
 from spendscope.llm.token_store import read_token_store, write_token_store
 from spendscope.llm.url_filter import HOST_RULES, filter_urls, site_rule
+from spendscope.llm.whitening import fit_whitening, identity_error, usable, whiten
 from spendscope.llm.word_ids import tokenizer_path
 
 
@@ -110,3 +112,29 @@ def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
 def packing_job(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into training sequences."""
     return pack_documents(_table(spark, folder, "documents"), tokenizer_path(), end_id=1)
+
+
+def whitening_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten all embeddings, scaled to whole numbers, so that sums over them are exact; one row per vector and component."""
+    scaled = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    rows = _table(spark, folder, "embeddings").where(usable(F.col("embedding"))).select("vec_id", scaled.alias("x"))
+    fitted = fit_whitening(rows, "x")
+    done = kept(whiten(rows, "x", fitted), "whitened")
+    n, deviation, explained = (F.lit(None).cast(kind) for kind in ("bigint", "decimal(38,0)", "array<double>"))
+    for width, model in fitted.items():
+        fits, scaled_up = F.size("x") == width, F.transform("x", lambda x: x * F.lit(model.rows))
+        apart = F.zip_with(scaled_up, F.lit([int(s) for s in model.sums]), lambda x, s: (x - s).cast("decimal(19,0)"))
+        squares = F.transform(apart, lambda d: d * d)
+        n = F.when(fits, F.lit(model.rows)).otherwise(n)
+        deviation = F.when(fits, F.aggregate(squares, F.lit(0).cast("decimal(38,0)"), lambda a, b: (a + b).cast("decimal(38,0)"))).otherwise(deviation)
+        explained = F.when(fits, F.lit((model.values / (model.trace or 1)).tolist())).otherwise(explained)
+    each = done.select("vec_id", n.cast("bigint").alias("n"), deviation.try_cast("bigint").alias("deviation"), explained.alias("shares"), F.posexplode("whitened").alias("at", "whitened"))
+    return each.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened", F.col("shares")[F.col("at")].alias("explained"), F.lit(identity_error(done)).cast("double").alias("identity_error"))
+
+
+def hard_negatives_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Mine negatives for every hundredth embedding, in whole numbers; some labels are moved on, as if they were wrong."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _table(spark, folder, "embeddings").select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("x"), "embedding", label.alias("label"))
+    mined = mine_hard_negatives(rows.where(usable(F.col("embedding"))), F.col("vec_id") % 100 == 0, vector="x")
+    return mined.withColumns({c: F.col(c).cast("bigint") for c in ("positive_score", "negative_score")})
