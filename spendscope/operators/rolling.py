@@ -130,6 +130,16 @@ def _refine_chunks(chunked: DataFrame, profile: ServiceProfile, chunk_rows: int,
     return joined.select(*chunked.columns[:-1], refined.cast("long").alias("_chunk"))
 
 
+def in_chunks(
+    df: DataFrame,
+    profile: ServiceProfile,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Add ``_chunk``, which numbers consecutive parts of the service order with about ``chunk_rows`` rows each."""
+    return _refine_chunks(_with_chunk(df, profile, chunk_rows, max_broadcast_rows), profile, chunk_rows, max_broadcast_rows)
+
+
 def _chunk_starts(chunked: DataFrame) -> DataFrame:
     """Per (service, chunk): its row count and the position of its first row in the service."""
     counts = chunked.groupBy(
@@ -187,7 +197,7 @@ def split_rolling_cost_frame(
         profile = ServiceProfile(df)
     chunk_rows = max(1, int(chunk_rows))
     block = max(int(block_rows), n - 1, 1)
-    chunked = _refine_chunks(_with_chunk(df, profile, chunk_rows, max_broadcast_rows), profile, chunk_rows, max_broadcast_rows)
+    chunked = in_chunks(df, profile, chunk_rows, max_broadcast_rows)
     starts = _chunk_starts(chunked)
     bound = 2 * (profile.total_rows // chunk_rows) + 4 * profile.services + 2
     keyed = join_small(

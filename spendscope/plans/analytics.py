@@ -13,9 +13,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from spendscope.operators import enrich as E
+from spendscope.operators import outages as O
 from spendscope.operators import producer as P
 from spendscope.operators import quality as Q
 from spendscope.operators import reports as R
+from spendscope.operators.names import misspelled_services
 from spendscope.operators.sizing import materialize
 from spendscope.operators.staging import stage_logs
 from spendscope.sources import tables as TB
@@ -172,6 +174,19 @@ def z_score_floor_job(spark, data_dir):
     return R.z_score_floor(E.enrich_logs(raw_logs(spark, data_dir)))
 
 
+# Triage of failures and of names.
+def service_outages_job(spark, data_dir, min_failures: int = 3):
+    return O.service_outages(raw_logs(spark, data_dir), min_failures)
+
+
+def incident_timeline_job(spark, data_dir, min_failures: int = 3):
+    return O.incident_timeline(service_outages_job(spark, data_dir, min_failures))
+
+
+def misspelled_services_job(spark, data_dir):
+    return misspelled_services(raw_logs(spark, data_dir))
+
+
 # Quality checks.
 def check_not_null_job(spark, data_dir):
     return Q.check_not_null(raw_logs(spark, data_dir))

@@ -8,8 +8,8 @@ validation are built-in expressions inside generated code.
 Acceptance rules per field:
 
 * ``service_name``, ``log_level``: JSON strings only, kept unchanged.
-* ``http_status``: a JSON number without fraction (``503``, ``503.0``) or a string
-  spelling a whole integer (``"503"``), within the int range.
+* ``http_status``: a whole number within the int range, as a JSON number or a string
+  (``503``, ``503.0``, ``"503"``, ``"503.0"``).
 * the four measures: a JSON number, or a string spelling a decimal number.
 * ``timestamp``: ISO-8601 date-time text (``T`` or a space between date and time),
   optional fraction, and an offset ``Z``, ``+hh:mm`` or ``-hh:mm``, or none,
@@ -28,7 +28,7 @@ from spendscope.functions.clock import utc_now
 from spendscope.operators.sizing import spread
 from spendscope.schema import LOG_COLUMNS
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_WHOLE_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _TIMESTAMP_TEXT = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)"
@@ -94,7 +94,7 @@ def _decode_steps(df: DataFrame, value_col: str, keep: tuple[str, ...]) -> DataF
     def status(k: str) -> Column:
         d, t = F.col(f"_d_{k}"), F.col(f"_s_{k}")
         from_number = F.when((d == F.floor(d)) & (F.abs(d) <= F.lit(2147483647.0)), d.cast("int"))
-        return F.coalesce(from_number, F.when(t.rlike(_INT_TEXT), t.try_cast("int")))
+        return F.coalesce(from_number, F.when(t.rlike(_WHOLE_TEXT), F.substring_index(t, ".", 1).try_cast("int")))
 
     def measure(k: str) -> Column:
         t = F.col(f"_s_{k}")

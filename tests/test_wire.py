@@ -52,7 +52,11 @@ def test_field_acceptance(spark):
         ('"api"', "503", "12.5", ("api", 503, 12.5)),
         ('"api"', "503.0", '"12.50"', ("api", 503, 12.5)),
         ('"api"', '"503"', "1e2", ("api", 503, 100.0)),
+        ('"api"', '"503.0"', "1", ("api", 503, 1.0)),
+        ('"api"', '"+503."', "1", ("api", 503, 1.0)),
         ('"api"', "503.5", '"slow"', ("api", None, None)),
+        ('"api"', '"503.5"', "1", ("api", None, 1.0)),
+        ('"api"', '"99999999999.0"', "1", ("api", None, 1.0)),
         ("7", '"n/a"', "null", (None, None, None)),
         ('" Api "', "true", '"-1.0"', (" Api ", None, -1.0)),
     ]
