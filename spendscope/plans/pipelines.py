@@ -28,7 +28,8 @@ class Marts:
     quality: str
 
 
-def _staging_view_sql(view: str, source_table: str) -> str:
+def staging_view_sql(view: str, source_table: str) -> str:
+    """The statement that stores the staging view of a log table."""
     types = {f.name: f.dataType.simpleString().upper() for f in LOG_SCHEMA.fields}
     cols = ", ".join(f"CAST(`{c}` AS {types[c]}) AS `{c}`" for c in STAGED_COLUMNS)
     return f"CREATE OR REPLACE VIEW {view} AS SELECT {cols} FROM {source_table}"
@@ -50,7 +51,7 @@ def build_marts(spark: SparkSession, log_table: str, database: str, opts: Enrich
         summary=f"{database}.service_health_summary",
         quality=f"{database}.quality_report",
     )
-    spark.sql(_staging_view_sql(names.staging_view, log_table))
+    spark.sql(staging_view_sql(names.staging_view, log_table))
     logs = conform_logs(spark.table(log_table))
     enrich_logs(logs, opts).write.mode("overwrite").format("parquet").saveAsTable(names.enriched)
     enriched = spark.table(names.enriched)

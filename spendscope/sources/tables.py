@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.schema import LOG_SCHEMA
+from spendscope.sources.changes import replace_rows
 from spendscope.sources.logs import conform_logs, read_parquet_tree
 
 LOG_TABLE_DDL = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in LOG_SCHEMA.fields)
@@ -33,14 +34,14 @@ def append_logs(logs: DataFrame, table: str) -> None:
 
 
 def replace_logs(logs: DataFrame, table: str) -> int:
-    """Replace the table's contents with ``logs`` and return the number of rows written.
+    """Replace the table's contents with ``logs`` in one step and return the number of rows written.
 
-    The count is observed while the rows are written, so the load is one job.
+    ``logs`` may be read from the table itself, and a failed load leaves the table as it was.  The
+    count is observed while the rows are written, so the load is one job.
     """
+    ensure_log_table(logs.sparkSession, table)
     seen = Observation("loaded_rows")
-    conform_logs(logs).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(
-        "parquet"
-    ).saveAsTable(table)
+    replace_rows(conform_logs(logs).observe(seen, F.count(F.lit(1)).alias("rows")), table)
     return int(seen.get["rows"])
 
 
@@ -56,14 +57,15 @@ def sync_warehouse(spark: SparkSession, folder: str, table: str, enriched_view:
     """Replace ``table`` with the union of every ``*.parquet`` file under ``folder``.
 
     Returns False, leaving the table untouched, when the tree holds no Parquet
-    file.  The file listing happens once on the driver; the load is one
-    overwrite job.  With ``enriched_view`` the wide enriched relation over the
+    file.  The file listing happens once on the driver; the load is one job, and
+    readers see the old contents until it has ended.  With ``enriched_view`` the wide enriched relation over the
     loaded table is published under that name.
     """
     files = read_parquet_tree(spark, folder)
     if not files.inputFiles():
         return False
-    files.write.mode("overwrite").format("parquet").saveAsTable(table)
+    ensure_log_table(spark, table)
+    replace_rows(files, table)
     if enriched_view:
         from spendscope.operators.enrich import EnrichOptions, enrich_logs
 

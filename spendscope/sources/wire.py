@@ -36,6 +36,9 @@ _TIMESTAMP_TEXT = (
 )
 _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
+# Reason of a delivery whose timestamp is its only fault: it is looked at last.
+INVALID_TIMESTAMP = "invalid timestamp"
+
 REQUIRED_FIELDS = [
     "service_name",
     "log_level",
@@ -145,7 +148,7 @@ def decode_log_events(df: DataFrame, value_col: str = "value", keep: tuple[str,
     reason = F.when(~is_object, F.lit("not a JSON object"))
     for key in REQUIRED_FIELDS:
         reason = reason.when(F.col(key).isNull(), F.lit(f"missing or invalid {key}"))
-    reason = reason.when(~absent & F.col("timestamp").isNull(), F.lit("invalid timestamp"))
+    reason = reason.when(~absent & F.col("timestamp").isNull(), F.lit(INVALID_TIMESTAMP))
     decoded = typed.select(
         *keep,
         value_col,

@@ -25,78 +25,57 @@ or losing rows.  Task and executor failures are retried inside each write job.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spendscope.sources.changes import ensure_table
+from spendscope.sources.files import exists, move_files, table_location, touch
 from spendscope.sources.logs import conform_logs
 from spendscope.sources.tables import ensure_log_table
 from spendscope.sources.wire import decode_log_events, valid_log_events
 from spendscope.streaming.metrics import record_batch_metrics
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    fs, p = _fs_path(spark, path)
-    fs.create(p, True).close()
-
-
-def table_location(spark: SparkSession, table: str) -> str:
-    """The storage folder of a catalog table."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location").collect()
-    if not rows:
-        raise ValueError(f"table {table} has no storage location")
-    return rows[0]["data_type"]
-
-
-def _publish(spark: SparkSession, staged: str, target_dir: str, batch_id: int) -> None:
-    """Move the staged Parquet files into ``target_dir`` under batch-derived names."""
-    fs, src = _fs_path(spark, staged)
-    jvm = spark._jvm
-    for status in fs.listStatus(src):
-        name = status.getPath().getName()
-        if not name.endswith(".parquet"):
-            continue
-        target = jvm.org.apache.hadoop.fs.Path(f"{target_dir.rstrip('/')}/ingest-{batch_id:012d}-{name}")
-        if not fs.exists(target) and not fs.rename(status.getPath(), target):
-            raise OSError(f"could not move {status.getPath()} to {target}; the batch will be repeated")
+REJECTED_SCHEMA = "delivery_id bigint, value string, reason string, arrived_at timestamp_ntz"
 
 
 def ingest_batch(
-    batch: DataFrame, batch_id: int, table: str, checkpoint: str, rejected_path: str | None = None, metrics_path: str | None = None
+    batch: DataFrame,
+    batch_id: int,
+    table: str,
+    checkpoint: str,
+    rejected_path: str | None = None,
+    metrics_path: str | None = None,
+    rejected_table: str | None = None,
 ) -> None:
     """Publish one micro-batch of wire messages into ``table``; safe to repeat for the same batch."""
     spark = batch.sparkSession
     root = checkpoint.rstrip("/")
     marker = f"{root}/sink-commits/{batch_id}"
-    if _exists(spark, marker):
+    if exists(spark, marker):
         return
-    staged = f"{root}/sink-staging/{batch_id}"
-    if not _exists(spark, f"{staged}/_SUCCESS"):
-        decoded = decode_log_events(batch, "value", ("delivery_id",)).persist(StorageLevel.MEMORY_AND_DISK)
+    staged, staged_rejected = f"{root}/sink-staging/{batch_id}", f"{root}/sink-staging/{batch_id}-rejected"
+    if not exists(spark, f"{staged}/_SUCCESS"):
+        decoded = decode_log_events(batch, "value", ("delivery_id", "arrived_at")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            rejected = decoded.where(~F.col("is_valid")).select("delivery_id", "value", "reason", "arrived_at")
             if rejected_path:
-                decoded.where(~F.col("is_valid")).select("delivery_id", "value", "reason").write.mode(
-                    "overwrite"
-                ).parquet(f"{rejected_path.rstrip('/')}/batch_id={batch_id}")
+                rejected.drop("arrived_at").write.mode("overwrite").parquet(f"{rejected_path.rstrip('/')}/batch_id={batch_id}")
+            if rejected_table:
+                rejected.write.mode("overwrite").parquet(staged_rejected)
             valid = conform_logs(valid_log_events(decoded))
             if metrics_path:
                 record_batch_metrics(valid, batch_id, metrics_path)
             valid.write.mode("overwrite").parquet(staged)
         finally:
             decoded.unpersist()
-    _publish(spark, staged, table_location(spark, table), batch_id)
-    _touch(spark, marker)
+    name = f"ingest-{batch_id:012d}"
+    move_files(spark, staged, table_location(spark, table), name)
+    if rejected_table:
+        move_files(spark, staged_rejected, table_location(spark, rejected_table), name)
+        spark.catalog.refreshTable(rejected_table)
+    touch(spark, marker)
     spark.catalog.refreshTable(table)
 
 
@@ -109,6 +88,7 @@ def ingest_log_stream(
     processing_time: str | None = None,
     query_name: str | None = None,
     metrics_path: str | None = None,
+    rejected_table: str | None = None,
 ) -> StreamingQuery:
     """Start the ingest of a message stream into ``table``; returns the running query.
 
@@ -117,12 +97,17 @@ def ingest_log_stream(
     partial batch and stops; otherwise it runs on ``processing_time`` triggers
     until stopped.  With ``metrics_path`` it keeps live per-service metrics of what it
     appended, which :func:`spendscope.streaming.metrics.read_ingest_metrics` reports.
+    Rejected deliveries go to the folder ``rejected_path``, and to ``rejected_table`` with their
+    time of arrival, from where :func:`spendscope.plans.upkeep.recover_rejected_events` can
+    recover some.
     """
     spark = stream.sparkSession
     ensure_log_table(spark, table)
+    if rejected_table:
+        ensure_table(spark, rejected_table, spark.createDataFrame([], REJECTED_SCHEMA))
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, batch_id, table, checkpoint, rejected_path, metrics_path)
+        ingest_batch(batch, batch_id, table, checkpoint, rejected_path, metrics_path, rejected_table)
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if query_name:

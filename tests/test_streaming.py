@@ -133,15 +133,15 @@ def test_batch_repeated_after_a_crash_is_published_once(spark, wire, tmp_path, m
     batch = wire.limit(500)
     expected = W.decode_log_events(batch).where("is_valid").count()
 
-    real_touch = I._touch
+    real_touch = I.touch
 
     def crash(*args):
         raise RuntimeError("simulated driver failure before the batch marker")
 
-    monkeypatch.setattr(I, "_touch", crash)
+    monkeypatch.setattr(I, "touch", crash)
     with pytest.raises(RuntimeError):
         I.ingest_batch(batch, 7, table, cp, str(tmp_path / "rej"))
-    monkeypatch.setattr(I, "_touch", real_touch)
+    monkeypatch.setattr(I, "touch", real_touch)
     I.ingest_batch(batch, 7, table, cp, str(tmp_path / "rej"))
     I.ingest_batch(batch, 7, table, cp, str(tmp_path / "rej"))
     spark.catalog.refreshTable(table)
