@@ -17,6 +17,8 @@ from spendscope.operators import outages as O
 from spendscope.operators import producer as P
 from spendscope.operators import quality as Q
 from spendscope.operators import reports as R
+from spendscope.operators.degradation import slower_services
+from spendscope.operators.feed_changes import anomaly_feed_changes
 from spendscope.operators.names import misspelled_services
 from spendscope.operators.sizing import materialize
 from spendscope.operators.staging import stage_logs
@@ -287,3 +289,13 @@ def cost_latency_correlation_job(spark, data_dir):
 
 def spend_change_drivers_job(spark, data_dir, month: date = date(2026, 11, 1)):
     return R.spend_change_drivers(scan_logs_job(spark, data_dir), month)
+
+
+# What later or earlier records change.
+def anomaly_feed_changes_job(spark, data_dir):
+    """What the history, loaded after the current logs were published, changes in their anomaly feed."""
+    return anomaly_feed_changes(raw_logs(spark, data_dir), narrow_logs(spark, data_dir))
+
+
+def slower_services_job(spark, data_dir, month: date = date(2026, 11, 1)):
+    return slower_services(history_logs(spark, data_dir), month)

@@ -35,6 +35,17 @@ def staging_view_sql(view: str, source_table: str) -> str:
     return f"CREATE OR REPLACE VIEW {view} AS SELECT {cols} FROM {source_table}"
 
 
+def mart_names(database: str) -> Marts:
+    """Where a mart build writes in ``database``."""
+    return Marts(
+        staging_view=f"{database}.stg_raw_logs",
+        enriched=f"{database}.log_observability_enriched",
+        anomalies=f"{database}.cost_anomalies",
+        summary=f"{database}.service_health_summary",
+        quality=f"{database}.quality_report",
+    )
+
+
 def build_marts(spark: SparkSession, log_table: str, database: str, opts: EnrichOptions = DEFAULTS) -> Marts:
     """Rebuild the staging view and the mart tables of ``database`` from ``log_table``, then run the checks.
 
@@ -44,13 +55,7 @@ def build_marts(spark: SparkSession, log_table: str, database: str, opts: Enrich
     rows are appended, so marts are never maintained by appending.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    names = Marts(
-        staging_view=f"{database}.stg_raw_logs",
-        enriched=f"{database}.log_observability_enriched",
-        anomalies=f"{database}.cost_anomalies",
-        summary=f"{database}.service_health_summary",
-        quality=f"{database}.quality_report",
-    )
+    names = mart_names(database)
     spark.sql(staging_view_sql(names.staging_view, log_table))
     logs = conform_logs(spark.table(log_table))
     enrich_logs(logs, opts).write.mode("overwrite").format("parquet").saveAsTable(names.enriched)
