@@ -18,6 +18,7 @@ from spendscope.llm.secrets import KINDS as SECRET_KINDS
 from spendscope.llm.shared import kept, shared_folder
 from spendscope.llm.simhash import near_duplicates
 from spendscope.llm.spans import written
+from spendscope.llm.text_scores import score_texts
 from spendscope.llm.token_store import read_token_store, write_token_store
 from spendscope.llm.url_filter import HOST_RULES, filter_urls, site_rule
 from spendscope.llm.whitening import fit_whitening, identity_error, usable, whiten
@@ -138,3 +139,11 @@ def hard_negatives_job(spark: SparkSession, folder: str) -> DataFrame:
     rows = _table(spark, folder, "embeddings").select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("x"), "embedding", label.alias("label"))
     mined = mine_hard_negatives(rows.where(usable(F.col("embedding"))), F.col("vec_id") % 100 == 0, vector="x")
     return mined.withColumns({c: F.col(c).cast("bigint") for c in ("positive_score", "negative_score")})
+
+
+def text_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a language model that a tenth of the documents took no part in."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scored = score_texts(documents, ~held_out)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
