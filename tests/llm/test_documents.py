@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from spendscope.llm.components import connected_components
 from spendscope.llm.language import fit_language_model, identify_language
-from spendscope.llm.packing import pack, pack_documents
+from spendscope.llm.packing import Bins, pack, pack_documents
 from spendscope.llm.personal import find_personal_data, fit_personal_field
 from spendscope.llm.personal import pattern_spans as personal_patterns
 from spendscope.llm.quality_rules import judge_quality
@@ -154,6 +155,16 @@ def test_packing_keeps_everything_and_every_constraint(spark):
     assert pack(df.where(F.lit(False)), 0).count() == 0
 
 
+def test_many_documents_of_one_source_are_packed_quickly(spark):
+    made = np.random.default_rng(4)
+    bins, began = Bins(2048), time.monotonic()
+    sizes = sorted(made.integers(1, 1500, 50_000).tolist(), reverse=True)
+    assert len({bins.put(size, 1, 1 << n % 256)[0] for n, size in enumerate(sizes)}) == 50_000
+    assert time.monotonic() - began < 60
+    df = spark.createDataFrame([(n, 100, "only", n) for n in range(500)], "doc_id long, n_tokens long, source string, cluster long")
+    assert pack(df, 500, sequence_tokens=1000, source=None).select("sequence").distinct().count() < 70
+
+
 def test_near_copies_from_different_sources_never_share_a_sequence(spark):
     made = np.random.default_rng(5)
     base = [str(w) for w in made.integers(0, 10**6, 120)]
