@@ -3,8 +3,9 @@
 A native streaming aggregation: each micro-batch is partially aggregated per
 service before the shuffle and merged into the state store, which lives in the
 checkpoint, so a restart continues without double counting.  The sink receives
-the complete (small, per-service) state after every batch and overwrites its
-snapshot, which makes re-running a batch harmless.
+the complete (small, per-service) state after every batch and publishes it as a
+new snapshot, which makes re-running a batch harmless and never leaves a reader
+without one.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendscope.functions.codes import is_client_error, is_server_error
 from spendscope.functions.numeric import half_away, safe_div
+from spendscope.streaming.snapshots import SnapshotWriter, read_snapshot
 
 STATE_COLUMNS = ["service_name", "total_requests", "latency_sum", "latency_count", "cost_sum", "cost_count"]
 
@@ -56,8 +58,10 @@ def read_ingest_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
 def stream_service_metrics(events: DataFrame, snapshot_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the live metrics query; after each batch ``snapshot_path`` holds the current sums."""
 
+    snapshots = SnapshotWriter(snapshot_path)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*STATE_COLUMNS).write.mode("overwrite").parquet(snapshot_path)
+        snapshots.publish(batch.select(*STATE_COLUMNS))
 
     writer = (
         service_metric_state(events)
@@ -72,7 +76,7 @@ def stream_service_metrics(events: DataFrame, snapshot_path: str, checkpoint: st
 
 def read_service_metrics(spark: SparkSession, snapshot_path: str) -> DataFrame:
     """The current live metrics from a snapshot written by :func:`stream_service_metrics`."""
-    return metrics_from_state(spark.read.parquet(snapshot_path))
+    return metrics_from_state(read_snapshot(spark, snapshot_path))
 
 
 TRIAGE_COLUMNS = ["service_name", "total_requests", "client_errors", "server_errors"]
@@ -103,8 +107,10 @@ def triage_from_state(state: DataFrame) -> DataFrame:
 def stream_error_triage(events: DataFrame, snapshot_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the live error triage; after each batch ``snapshot_path`` holds the current counts."""
 
+    snapshots = SnapshotWriter(snapshot_path)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*TRIAGE_COLUMNS).write.mode("overwrite").parquet(snapshot_path)
+        snapshots.publish(batch.select(*TRIAGE_COLUMNS))
 
     writer = (
         error_triage_state(events)
@@ -119,4 +125,4 @@ def stream_error_triage(events: DataFrame, snapshot_path: str, checkpoint: str,
 
 def read_error_triage(spark: SparkSession, snapshot_path: str) -> DataFrame:
     """The current live error triage from a snapshot written by :func:`stream_error_triage`."""
-    return triage_from_state(spark.read.parquet(snapshot_path))
+    return triage_from_state(read_snapshot(spark, snapshot_path))

@@ -24,6 +24,7 @@ from spendscope.streaming.metrics import (
     stream_error_triage,
     stream_service_metrics,
 )
+from spendscope.streaming.snapshots import SnapshotWriter, read_snapshot
 from spendscope.streaming.source import read_log_stream, valid_stream_events
 
 
@@ -83,6 +84,26 @@ def test_stream_metrics_equal_batch(spark, wire, tmp_path):
     assert diff_tables(got, want, want.columns).count() == 0
 
 
+def test_readers_always_find_the_newest_complete_snapshot(spark, tmp_path):
+    path = str(tmp_path / "live")
+    with pytest.raises(FileNotFoundError, match="no complete snapshot"):
+        read_snapshot(spark, path)
+    writer = SnapshotWriter(path)
+    writer.publish(spark.range(1))
+    opened = read_snapshot(spark, path)
+    # A write that failed before its end is newer, but doesn't count.
+    spark.range(99).write.parquet(f"{path}/{time.time_ns():020d}-unfinished")
+    assert read_snapshot(spark, path).count() == 1
+    writer.publish(spark.range(2))
+    assert (opened.count(), read_snapshot(spark, path).count()) == (1, 2)
+    SnapshotWriter(path).publish(spark.range(3))
+    for n in range(4, 9):
+        writer.publish(spark.range(n))
+    assert read_snapshot(spark, path).count() == 8
+    # Of its own snapshots the writer keeps five; it leaves the others alone.
+    assert len(list((tmp_path / "live").iterdir())) == 5 + 2
+
+
 def _brute_force_scores(pdf, n=50):
     out = []
     for _, g in pdf.sort_values("delivery_id").groupby("service_name", sort=False):
