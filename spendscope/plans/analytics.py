@@ -239,10 +239,11 @@ def quality_report_job(spark, data_dir):
 
 
 def diff_tables_job(spark, data_dir):
+    """What the narrow view and the wide table disagree on, with the rolling frames of each computed in another way."""
     logs = raw_logs(spark, data_dir)
     cols = ["timestamp", "service_name", "response_ms", "service_p95_ms", "is_latency_tail", "cost_z_score", "is_cost_anomaly"]
     narrow = E.enrich_logs_basic(logs)
-    wide = E.enrich_logs(logs)
+    wide = E.enrich_logs(logs, E.EnrichOptions(split=True, chunk_rows=E.DEFAULTS.chunk_rows // 2))
     return Q.diff_tables(narrow, wide, cols, "narrow_only", "wide_only")
 
 
