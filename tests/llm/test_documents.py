@@ -94,6 +94,19 @@ def test_language_of_unseen_texts(spark):
     assert identify_language(spark.createDataFrame(rows, "text string, score string"), fit_language_model([], [])).where("rejected").count() == 5
 
 
+def test_texts_in_a_language_that_was_not_learned_are_rejected(spark):
+    made = np.random.default_rng(9)
+    sounds = {"xx": ["kra", "tok", "zug", "bor"], "yy": ["lia", "mei", "sou", "nae"], "zz": ["pfe", "wys", "chi", "dju"]}
+    text = lambda lang, words: " ".join("".join(made.choice(sounds[lang], 3)) for _ in range(words))
+    for learned in (["xx"], ["xx", "yy"]):
+        known = [(text(lang, int(made.integers(5, 80))), lang) for lang in learned for _ in range(100)]
+        model = fit_language_model(*map(list, zip(*known, strict=True)))
+        rows = [(text(lang, words), lang) for lang in sounds for words in (10, 40, 20_000) for _ in range(5)]
+        found = identify_language(spark.createDataFrame(rows, "text string, lang string"), model).collect()
+        assert all(r["rejected"] for r in found if r["lang"] not in learned)
+        assert sum(r["rejected"] for r in found if r["lang"] in learned) <= 1
+
+
 # Made-up credentials and contact data, for these tests only.
 HEX = "0123456789abcdef0123456789abcdef"
 SECRET = f'and then token = "{HEX}" came up in the old log of the mill by the river'
