@@ -2,14 +2,17 @@
 
 The field tags each word as beginning a secret, inside one or outside, by the word's shape,
 the words around it and how much the text looks like a configuration file.  It learns from
-the secrets that the patterns find, with the surroundings hidden for half of them, so that
+the secrets that the patterns find and from random ones of other forms that are put into the same
+texts, beside harmless words that look alike.  The surroundings are hidden for half of them, so that
 it also knows a secret without the telling name before it.
 """
 
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -32,11 +35,24 @@ WINDOW = 12
 WINDOWS = 3
 # Windows that a field learns from at most.
 LEARNED_WINDOWS = 2000
-# Values of each feature: shape, sign before, sign two before, sign after, kind of text.
-SIZES = [37, 5, 5, 5, 3]
+# Values of each feature: shape, sign before, sign two before, sign after, kind of text, restlessness.
+SIZES = [37, 5, 5, 5, 3, 4]
 HIDDEN = 4
-# A tagged word must score this much more than outside to count.
-MARGIN = 1.0
+CAPITALS, SMALL, DIGITS = string.ascii_uppercase, string.ascii_lowercase, string.digits
+# Random secrets to learn from, as letters to draw from and shortest and longest length.
+FORMS = (
+    (SMALL + CAPITALS + DIGITS, 16, 48),
+    (SMALL + CAPITALS + DIGITS + "+/-_", 24, 64),
+    (CAPITALS + DIGITS, 16, 32),
+    (SMALL + DIGITS, 16, 40),
+    ("abcdef" + DIGITS, 16, 23),
+)
+# What may stand before a secret, and words that look like one but are none; # is a digit.
+BEFORE = ("", "", "", "key", "key:", "login:", "credential", "bearer", "password is", "use")
+HARMLESS = (
+    "20##-0#-1#T0#:2#:4#Z", "report_20##_final.pdf", "v#.##.#-beta#", "order-####-##-open", "www.example.com/en/###", "chapter##section#", "IMG_20##0#1#_##.JPG",
+    "release-20##.0#", "covid19-related", "/usr/lib/python3.#/site-packages", "ISO-####-1:20##", "(555)-010-####x##", "1##,###,###km",
+)
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -66,6 +82,25 @@ def sign(word: str) -> int:
     return int(any(n in inner for n in NAMES)) + 2 * inner.endswith(("=", ":", "=>"))
 
 
+def restlessness(word: str) -> int:
+    """How often a word changes between capitals, small letters, digits and signs: 0 seldom to 3 nearly always."""
+    kinds = ["A" if c.isupper() else "a" if c.islower() else "0" if c.isdigit() else "-" for c in word.strip(MARKS)]
+    return min(3, 7 * sum(a != b for a, b in pairwise(kinds)) // len(kinds))
+
+
+def with_planted_word(text: str, random: np.random.Generator) -> tuple[str, list[Span]]:
+    """``text`` with a random secret or a harmless word put between two of its words, and the secret's span."""
+    places = [m.end() for m in WORD.finditer(text)] or [len(text)]
+    at = places[int(random.integers(len(places)))]
+    if random.random() < 0.5:
+        word = re.sub("#", lambda _: str(random.integers(10)), HARMLESS[int(random.integers(len(HARMLESS)))])
+        return f"{text[:at]} {word}{text[at:]}", []
+    letters, least, most = FORMS[int(random.integers(len(FORMS)))]
+    word = "".join(random.choice(list(letters), int(random.integers(least, most + 1))))
+    before = f"{text[:at]} {BEFORE[int(random.integers(len(BEFORE)))]} "
+    return f"{before}{word}{text[at:]}", [Span("", len(before), len(before) + len(word))]
+
+
 class TextFeatures(NamedTuple):
     """Features of each word, and where texts begin."""
 
@@ -77,10 +112,12 @@ def text_features(texts: pa.Array) -> TextFeatures:
     """Features of all words of non-null texts, computed once for each distinct word."""
     words = words_of(texts)
     distinct = words.distinct.to_pylist()
-    shapes = np.array([shape(w) if len(w) >= 12 else 0 for w in distinct], np.int8)[words.index]
+    known = [shape(w) if len(w) >= 12 else 0 for w in distinct]
+    shapes = np.array(known, np.int8)[words.index]
+    restless = np.array([restlessness(w) if s else 0 for w, s in zip(distinct, known, strict=True)], np.int8)[words.index]
     signs = np.array([sign(w) for w in distinct], np.int8)[words.index]
     values = np.zeros((len(shapes), len(SIZES)), np.int8)
-    values[:, 0] = shapes
+    values[:, 0], values[:, 5] = shapes, restless
     values[1:, 1], values[2:, 2], values[:-1, 3] = signs[:-1], signs[:-2], signs[1:]
     firsts = words.offsets[:-1][np.diff(words.offsets) > 0]
     values[firsts, 1] = values[firsts, 2] = 0
@@ -93,12 +130,13 @@ def text_features(texts: pa.Array) -> TextFeatures:
 
 
 def fit_secret_field(texts: Sequence[str]) -> ChainField:
-    """Learn from the pattern spans of ``texts``, in windows of words around unusual shapes."""
+    """Learn from the pattern spans of ``texts`` and from planted words, in windows of words around unusual shapes."""
     random, rows, tags = np.random.default_rng(5), [], []
-    for text in texts:
+    for whole in texts:
+        text, planted = with_planted_word(whole, random)
         values, _ = text_features(pa.array([text], pa.string()))
         places = [m.span() for m in WORD.finditer(text)]
-        secret = [Span("", *m.span(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 6] + [s for s in pattern_spans(text) if s.kind != "assign"]
+        secret = planted + [Span("", *m.span(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 6] + [s for s in pattern_spans(text) if s.kind != "assign"]
         inside = np.array([bool(secret) and any(a < s.end and b > s.start for s in secret) for a, b in places], np.int64)
         labels = inside + (inside & np.concatenate([[0], inside[:-1]])) if len(inside) else inside
         for centre in {*random.permutation(np.flatnonzero(values[:, 0] > 0))[:WINDOWS].tolist(), int(random.integers(0, len(places) + 1))}:
@@ -121,16 +159,15 @@ def tag_words(field: ChainField, features: TextFeatures) -> np.ndarray:
     best labelling, so only the words between such ones go through the search.
     """
     lead = lambda w: (w[:, 1:] - w[:, :1]).max(axis=1)
-    reach = sum(max(0.0, lead(w).max()) for w in field.weights[1:]) + 2 * (field.steps.max() - field.steps.min())
-    open_shape = lead(field.weights[0]) + reach >= 0
-    open_at = np.flatnonzero(open_shape[features.values[:, 0]])
+    reach = sum(max(0.0, lead(w).max()) for w in field.weights[1:5]) + 2 * (field.steps.max() - field.steps.min())
+    open_word = np.add.outer(lead(field.weights[0]), lead(field.weights[5])) + reach >= 0
+    open_at = np.flatnonzero(open_word[features.values[:, 0], features.values[:, 5]])
     labels = np.zeros(len(features.values), np.int64)
     if len(open_at):
         text = np.searchsorted(features.offsets, open_at, side="right")
         begins = np.flatnonzero((np.diff(open_at, prepend=-2) > 1) | (np.diff(text, prepend=-1) != 0))
         scores = field.scores(features.values[open_at].astype(np.int64))
-        best = viterbi(field, scores, begins)
-        labels[open_at] = np.where(scores[np.arange(len(best)), best] - scores[:, 0] >= MARGIN, best, 0)
+        labels[open_at] = viterbi(field, scores, begins)
     return labels
 
 

@@ -122,9 +122,24 @@ def test_secrets_are_found_and_masked(spark):
     found = {r["doc_id"]: r for r in redact(find_secrets(table(spark, texts), field)).collect()}
     assert all(not found[n]["secrets"] and found[n]["text"] == texts[n] for n in range(len(ODD)))
     assert found[len(ODD)]["text"] == 'and then [SECRET]" came up in the old log of the mill by the river'
+    assert found[len(ODD) + 1]["text"] == "we left [SECRET] on the table of the old mill by the river"
     assert find_secrets(table(spark, []), field).count() == 0
 
 
+def test_secrets_that_no_pattern_knows_are_told_from_words_that_look_alike(spark):
+    made = np.random.default_rng(12)
+    field = fit_secret_field([f"{PLAIN} {n} {PLAIN}" for n in range(600)])
+    # Made-up secrets, and harmless words of forms that the field did not learn from.
+    letters = list("abcdefghjkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789")
+    secrets = ["".join(made.choice(letters, 30)) for _ in range(100)]
+    harmless = ["invoice-2024-draft.docx", "2nd-generation-drive", "12/10/2026-14/10/2026", "photo000123.jpeg", "conference2026", "https://a.example/x1y2z3x1y2z3"]
+    texts = [f"they wrote {word} on the door of the mill and left" for word in [*secrets, *harmless]]
+    found = {r["doc_id"]: r["secrets"] for r in find_secrets(table(spark, texts), field).collect()}
+    exact = [n for n in range(100) if [(s["start"], s["end"]) for s in found[n]] == [(11, 41)]]
+    assert len(exact) >= 90
+    assert not any(found[100 + n] for n in range(len(harmless)))
+
+
 def test_personal_data_by_pattern_and_by_link(spark):
     assert [(s.kind, CONTACT[s.start : s.end]) for s in personal_patterns(CONTACT)] == [("email", "ann.lee@mail.example.com"), ("phone", "+1 (212) 555-0147")]
     card = "4539578763621486"  # a made-up number with a right check digit
