@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendscope.llm.neighbours import in_parts, nearest_neighbours
-from spendscope.llm.url_filter import UrlRule, filter_urls, host_word_rule, site_rule
+from spendscope.llm.url_filter import UrlRule, filter_urls, filter_urls_by_table, host_word_rule, site_rule, site_rule_table
 
 
 def test_longest_site_rule_wins(spark):
@@ -30,7 +30,23 @@ def test_longest_site_rule_wins(spark):
     assert filter_urls(df.where(F.lit(False)), rules).count() == 0
 
 
+@pytest.mark.parametrize("broadcast_rules", [10**6, 0])
+def test_a_table_of_many_rules_judges_as_a_list_does(spark, broadcast_rules):
+    own = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("a.b/(x)\\E+/", "block"), ("net/", "allow")]
+    others = spark.range(100_000).select(F.concat(F.lit("site"), "id", F.lit(".example.net/")).alias("site"), F.lit("block").alias("verdict"))
+    sites = spark.createDataFrame([*own, *own, (None, "block"), ("x.y/", None)], "site string, verdict string").union(others)
+    urls = ["http://A.Example.org/es/1?x", "http://example.org/en/19", "http://notexample.org/es/1", "http://my.site7.example.net/q", "http://site7x.example.net/", "http://a.b/(x)\\E+/1", "http://a.b/x", "no scheme", None]
+    df = spark.createDataFrame([(n, u, "mine") for n, u in enumerate(urls * 3)], "id int, url string, verdict string")
+    few = [site_rule(s, v) for s, v in [*own, ("site7.example.net/", "block")]]
+    found = filter_urls_by_table(df, site_rule_table(sites), broadcast_rules=broadcast_rules)
+    assert sorted(map(tuple, found.select("id", "host", "path", F.coalesce("rule", F.lit("")), "verdict").collect())) == sorted(map(tuple, filter_urls(df, few).select("id", "host", "path", F.coalesce("rule", F.lit("")), "verdict").collect()))
+    assert found.where("rule = 'site7.example.net/'").count() == 3
+    assert filter_urls_by_table(df, site_rule_table(sites.where("site = 'none'")), broadcast_rules=broadcast_rules).where("verdict = 'allow' and rule is null").count() == len(urls) * 3
+
+
 def test_a_rule_needs_a_token(spark):
+    with pytest.raises(Exception, match="no whole token"):
+        site_rule_table(spark.createDataFrame([("org", "block")], "site string, verdict string")).collect()
     with pytest.raises(ValueError, match="token"):
         filter_urls(spark.createDataFrame([("x",)], "url string"), [UrlRule(".*", (), "block")])
 
