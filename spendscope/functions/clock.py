@@ -23,8 +23,10 @@ def wall_microseconds(timestamp: Column | str) -> Column:
     repeats an hour.
     """
     at = F.col(timestamp) if isinstance(timestamp, str) else timestamp
-    seconds = F.unix_date(F.to_date(at)).cast("bigint") * 86400 + F.hour(at) * 3600 + F.minute(at) * 60
-    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), at) * 1_000_000).cast("bigint")
+    since = at - F.lit("1970-01-01").cast("timestamp_ntz")
+    part = lambda unit: F.extract(F.lit(unit), since)
+    seconds = part("DAY").cast("bigint") * 86400 + part("HOUR").cast("bigint") * 3600 + part("MINUTE").cast("bigint") * 60
+    return seconds * 1_000_000 + F.rint(part("SECOND").cast("double") * 1_000_000).cast("bigint")
 
 
 def time_bucket(timestamp: Column | str, bucket: str) -> Column:

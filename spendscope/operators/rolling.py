@@ -12,21 +12,15 @@ service:
 
 1. **Spans.**  The service profile (:mod:`spendscope.operators.profile`) gives each
    service its row count and time span (one row per service).
-2. **Chunks.**  Each service's span is cut into time chunks sized so that a chunk
-   holds about ``chunk_rows`` rows on average; a hot service gets many chunks, and a
-   chunk that still holds more (a burst) is cut again into equal time slices.  The
-   chunk is a pure function of the row's values, so every pass over the input
-   agrees on it.  A small aggregate counts rows per chunk, and a running sum over
-   the chunks of a service gives each chunk's first position.  That table is
-   bounded by ``total_rows / chunk_rows + 2 * services`` rows, which is checked
-   before it is broadcast.
-3. **Frames in chunks.**  One shuffle by (service, chunk) numbers the rows of each
-   chunk and computes their frames within the chunk, which is already the whole
-   frame for all but the first ``n - 1`` rows of a chunk.
-4. **Chunk heads.**  Those first rows are recomputed from a small subset (the first
-   and last ``n - 1`` rows of every chunk, with their service positions) by a
-   window over positions, cut into blocks of ``block_rows`` positions that also
-   receive the ``n - 1`` positions before them.
+2. **Slices.**  Each service's span is cut into time slices of about
+   ``chunk_rows / SLICES`` rows.  A slice that holds more than a chunk (a burst) is cut
+   again.  The slice is a pure function of the row's values, so every pass over the
+   input agrees on it.  One small aggregate counts the rows of each slice.
+3. **Chunks.**  Consecutive slices form chunks of about ``chunk_rows`` rows.  The slices
+   that hold the ``n - 1`` rows before a chunk are copied into it, so that every row of
+   the chunk finds its whole frame there.
+4. **Frames.**  One shuffle by (service, chunk) and one window give all frames; the
+   copies are dropped.
 
 Spark's sliding row frame re-aggregates the frame for every row, so the sample
 deviation of equal costs is exactly 0.0 rather than a rounding residue.
@@ -39,7 +33,7 @@ from pyspark.sql import functions as F
 
 from spendscope.functions.clock import wall_microseconds
 from spendscope.operators.profile import ServiceProfile
-from spendscope.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, join_small
+from spendscope.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS, join_small, materialize
 
 # Order of rows within a service.
 ORDER_COLUMNS = ["timestamp", "estimated_cost_usd", "response_ms", "http_status", "log_level"]
@@ -47,6 +41,8 @@ ORDER_COLUMNS = ["timestamp", "estimated_cost_usd", "response_ms", "http_status"
 DEFAULT_FRAME = 50
 DEFAULT_CHUNK_ROWS = 1_000_000
 DEFAULT_BLOCK_ROWS = 1_000_000
+# Time slices in a chunk, about: what is copied from one chunk to the next is a slice or two.
+SLICES = 32
 
 
 def service_order() -> list:
@@ -61,8 +57,23 @@ def _with_chunk(df: DataFrame, profile: ServiceProfile, chunk_rows: int, max_bro
     service order, sorted by cost, so they are cut by cost into chunks numbered
     after the last time chunk.  Rows with neither share the last (NULL) chunk.
     """
+    timed_rows = F.col("_rows") - F.col("_untimed_rows")
+    start_us = wall_microseconds("_start")
+    span_us = wall_microseconds("_end") - start_us + F.lit(1)
+    width = F.greatest(F.lit(1), F.ceil(span_us * F.lit(float(chunk_rows)) / F.greatest(timed_rows, F.lit(1))).cast("long"))
+    last_time_chunk = F.coalesce(F.floor((span_us - F.lit(1)) / width), F.lit(-1))
+    cost_span = F.col("_untimed_cost_max") - F.col("_untimed_cost_min")
+    cost_chunks = F.greatest(F.lit(1), F.ceil(F.col("_untimed_rows") / F.lit(float(chunk_rows))))
+    # All that depends on the service alone is computed once for each service, not for each row.
     spans = profile.table.select(
-        "_svc", "_rows", "_start", "_end", "_untimed_rows", "_untimed_cost_min", "_untimed_cost_max"
+        "_svc",
+        "_rows",
+        start_us.alias("_start_us"),
+        width.alias("_width"),
+        last_time_chunk.alias("_last_time_chunk"),
+        "_untimed_cost_min",
+        cost_chunks.alias("_cost_chunks"),
+        F.when(cost_span > 0, cost_span / cost_chunks).alias("_cost_width"),
     )
     # A left join keeps rows of a service the profile has not seen (a table that
     # grew after profiling): they share one chunk and are still ordered correctly.
@@ -74,23 +85,14 @@ def _with_chunk(df: DataFrame, profile: ServiceProfile, chunk_rows: int, max_bro
         profile.services,
         max_broadcast_rows,
     )
-    timed_rows = F.col("_rows") - F.col("_untimed_rows")
-    span_us = (wall_microseconds(F.col("_end")) - wall_microseconds(F.col("_start"))) + F.lit(1)
-    width = F.greatest(F.lit(1), F.ceil(span_us * F.lit(float(chunk_rows)) / F.greatest(timed_rows, F.lit(1))).cast("long"))
-    offset_us = (wall_microseconds(F.col("timestamp")) - wall_microseconds(F.col("_start")))
-    last_time_chunk = F.coalesce(F.floor((span_us - F.lit(1)) / width), F.lit(-1))
-
-    cost_span = F.col("_untimed_cost_max") - F.col("_untimed_cost_min")
-    cost_chunks = F.greatest(F.lit(1), F.ceil(F.col("_untimed_rows") / F.lit(float(chunk_rows))))
-    cost_width = F.when(cost_span > 0, cost_span / cost_chunks)
     cost_chunk = F.coalesce(
-        F.least(F.floor((F.col("estimated_cost_usd") - F.col("_untimed_cost_min")) / cost_width), cost_chunks - 1),
+        F.least(F.floor((F.col("estimated_cost_usd") - F.col("_untimed_cost_min")) / F.col("_cost_width")), F.col("_cost_chunks") - 1),
         F.lit(0),
     )
     chunk = (
         F.when(F.col("_svc").isNull() & F.col("_rows").isNull(), F.lit(0))
-        .when(F.col("timestamp").isNotNull(), F.floor(offset_us / width))
-        .when(F.col("estimated_cost_usd").isNotNull(), last_time_chunk + F.lit(1) + cost_chunk)
+        .when(F.col("timestamp").isNotNull(), F.floor((wall_microseconds("timestamp") - F.col("_start_us")) / F.col("_width")))
+        .when(F.col("estimated_cost_usd").isNotNull(), F.col("_last_time_chunk") + F.lit(1) + cost_chunk)
     )
     return joined.select(*df.columns, chunk.cast("long").alias("_chunk"))
 
@@ -140,22 +142,35 @@ def in_chunks(
     return _refine_chunks(_with_chunk(df, profile, chunk_rows, max_broadcast_rows), profile, chunk_rows, max_broadcast_rows)
 
 
-def _chunk_starts(chunked: DataFrame) -> DataFrame:
-    """Per (service, chunk): its row count and the position of its first row in the service."""
-    counts = chunked.groupBy(
-        F.col("service_name").alias("_c_service"), F.col("_chunk").alias("_c_chunk")
-    ).agg(F.count(F.lit(1)).alias("_c_rows"))
-    earlier = (
-        Window.partitionBy("_c_service")
-        .orderBy(F.col("_c_chunk").asc_nulls_last())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return counts.select(
-        "_c_service",
-        "_c_chunk",
-        "_c_rows",
-        F.coalesce(F.sum("_c_rows").over(earlier), F.lit(0)).alias("_c_start"),
-    )
+def _slices(df: DataFrame, profile: ServiceProfile, chunk_rows: int, max_broadcast_rows: int) -> tuple[DataFrame, DataFrame]:
+    """``df`` with its time slice as ``_chunk``, and the number of rows in each slice."""
+
+    def counted(sliced: DataFrame) -> DataFrame:
+        return materialize(sliced.groupBy(F.col("service_name").alias("_service"), F.col("_chunk").alias("_slice")).agg(F.count(F.lit(1)).alias("_count")))
+
+    slice_rows = max(1, chunk_rows // SLICES)
+    sliced = _with_chunk(df, profile, slice_rows, max_broadcast_rows)
+    counts = counted(sliced)
+    if counts.where(F.col("_count") > chunk_rows).isEmpty():
+        return sliced, counts
+    sliced = _refine_chunks(sliced, profile, slice_rows, max_broadcast_rows)
+    return sliced, counted(sliced)
+
+
+def _chunk_members(counts: DataFrame, n: int, chunk_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The chunk ``_home`` of every slice, and the later chunks whose first rows have frames that reach into it."""
+    so_far = Window.partitionBy("_service").orderBy(F.col("_slice").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    ends = counts.select("*", F.sum("_count").over(so_far).alias("_end"))
+    start = F.col("_end") - F.col("_count")
+    own = materialize(ends.select("_service", "_slice", "_end", start.alias("_start"), F.floor(start / F.lit(chunk_rows)).alias("_home")))
+    first = own.groupBy(F.col("_service").alias("_f_service"), F.col("_home").alias("_f_home")).agg(F.min("_start").alias("_first"))
+    # A chunk is numbered by its first position, so only these can begin within a frame's reach of the slice's end.
+    last = F.floor((F.col("_end") + F.lit(max(n - 2, 0))) / F.lit(chunk_rows))
+    near = own.select("_service", "_slice", "_end", F.explode(F.sequence(F.floor(F.col("_end") / F.lit(chunk_rows)), last)).alias("_next"))
+    reached = (F.col("_first") >= F.col("_end")) & (F.col("_first") < F.col("_end") + F.lit(n - 1))
+    same = F.col("_service").eqNullSafe(F.col("_f_service")) & (F.col("_next") == F.col("_f_home")) & reached
+    copied = near.join(first, same).select("_service", "_slice", F.col("_next").alias("_home"))
+    return own.select("_service", "_slice", "_home"), materialize(copied)
 
 
 def _frame_stats(frame) -> list:
@@ -182,69 +197,26 @@ def split_rolling_cost_frame(
     block_rows: int = DEFAULT_BLOCK_ROWS,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """The rolling frame with every task bounded by ``chunk_rows`` or ``block_rows`` rows.
-
-    One full shuffle, by (service, chunk), computes each row's in-chunk number and
-    its frame within the chunk; that frame is complete for every row with at least
-    ``n - 1`` predecessors in its chunk.  The first ``n - 1`` rows of each chunk
-    (heads) are completed from a small subset: the heads plus the last ``n - 1``
-    rows of each chunk (tails), at most ``2 (n - 1)`` rows per chunk.  Every row in
-    the frame of a head is in that subset, so a window over service positions,
-    cut into blocks that also receive the ``n - 1`` positions before them,
-    recomputes the heads exactly.  Both branches read the same shuffle output.
+    """The rolling frame with every task bounded by about ``chunk_rows`` rows, or ``block_rows`` if that is less.
+
+    Rows are shuffled once, by service and chunk, together with copies of the few that
+    the first frames of a chunk reach back to.
     """
     if profile is None:
         profile = ServiceProfile(df)
-    chunk_rows = max(1, int(chunk_rows))
-    block = max(int(block_rows), n - 1, 1)
-    chunked = in_chunks(df, profile, chunk_rows, max_broadcast_rows)
-    starts = _chunk_starts(chunked)
-    bound = 2 * (profile.total_rows // chunk_rows) + 4 * profile.services + 2
-    keyed = join_small(
-        chunked,
-        starts,
-        chunked["service_name"].eqNullSafe(starts["_c_service"]) & chunked["_chunk"].eqNullSafe(starts["_c_chunk"]),
-        "inner",
-        bound,
-        max_broadcast_rows,
-    ).select(*df.columns, "_chunk", "_c_rows", "_c_start")
-
-    # The chunk's row count and first position are constant within a chunk; keeping
-    # them in the partition spec gives both branches the same shuffle input, so the
-    # shuffle by (service, chunk) is computed once and reused.
-    in_chunk = Window.partitionBy("service_name", "_chunk", "_c_rows", "_c_start").orderBy(*service_order())
-    rn = F.row_number().over(in_chunk)
-    complete = (
-        keyed.select(*df.columns, rn.alias("_rn"), *_frame_stats(in_chunk.rowsBetween(-(n - 1), 0)))
-        .where(F.col("_rn") >= F.lit(n))
-        .drop("_rn")
-    )
-
-    numbered = keyed.select("*", rn.alias("_rn"))
-    edges = numbered.where(
-        (F.col("_rn") < F.lit(n)) | (F.col("_rn") > F.col("_c_rows") - F.lit(n - 1))
-    ).select(
-        *df.columns,
-        (F.col("_c_start") + F.col("_rn") - F.lit(1)).alias("_pos"),
-        (F.col("_rn") < F.lit(n)).alias("_head"),
-    )
-    home = F.floor(F.col("_pos") / F.lit(block))
-    spill = (F.col("_pos") % F.lit(block)) >= F.lit(block - (n - 1))
-    blocks = F.when(spill, F.array(home, home + 1)).otherwise(F.array(home))
-    exploded = edges.select("*", F.explode(blocks).alias("_blk"), home.alias("_home"))
-    by_position = Window.partitionBy("service_name", "_blk").orderBy("_pos").rangeBetween(-(n - 1), 0)
-    heads = (
-        exploded.select(*df.columns, "_head", "_blk", "_home", *_frame_stats(by_position))
-        .where(F.col("_head") & (F.col("_blk") == F.col("_home")))
-        .drop("_head", "_blk", "_home")
-    )
-    # Fresh output names at the top of both branches leave the aliases below them
-    # redundant, so the two branches keep identical plans down to the shared shuffle.
-    out = [*df.columns, "_roll_std", "_roll_sum", "_roll_count"]
-    both = complete.select(*[F.col(c).alias(c) for c in out]).unionByName(
-        heads.select(*[F.col(c).alias(c) for c in out])
-    )
-    return _with_mean(both)
+    chunk_rows = max(1, min(int(chunk_rows), int(block_rows)))
+    sliced, counts = _slices(df, profile, chunk_rows, max_broadcast_rows)
+    own, copied = _chunk_members(counts, n, chunk_rows)
+
+    def placed(members: DataFrame, is_copy: bool) -> DataFrame:
+        same = sliced["service_name"].eqNullSafe(members["_service"]) & sliced["_chunk"].eqNullSafe(members["_slice"])
+        joined = join_small(sliced, members, same, "inner", members.count(), max_broadcast_rows)
+        return joined.select(*df.columns, "_home", F.lit(is_copy).alias("_copy"))
+
+    rows = placed(own, False).unionByName(placed(copied, True))
+    frame = Window.partitionBy("service_name", "_home").orderBy(*service_order()).rowsBetween(-(n - 1), 0)
+    framed = rows.select(*df.columns, "_copy", *_frame_stats(frame)).where(~F.col("_copy"))
+    return _with_mean(framed.drop("_copy"))
 
 
 def rolling_cost_frame(

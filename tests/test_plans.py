@@ -54,3 +54,10 @@ def test_split_frame_shares_its_shuffle(spark, odd_dir):
 def test_top_k_is_bounded(spark, odd_dir):
     plan = _executed(R.top_anomalies(E.enrich_logs(_logs(spark, odd_dir)), 5))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_split_frame_sorts_every_row_once(spark, odd_dir):
+    plan = _executed(E.rolling_cost_mean(_logs(spark, odd_dir), EnrichOptions(chunk_rows=200, split=True)))
+    final = plan.split("== Initial Plan ==")[0]
+    assert sum(line.lstrip(" +-:*(0123456789)").startswith("Window") for line in final.split("\n")) == 1
+    assert final.count("Exchange hashpartitioning") == 1
