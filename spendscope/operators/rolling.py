@@ -207,13 +207,12 @@ def split_rolling_cost_frame(
     chunk_rows = max(1, min(int(chunk_rows), int(block_rows)))
     sliced, counts = _slices(df, profile, chunk_rows, max_broadcast_rows)
     own, copied = _chunk_members(counts, n, chunk_rows)
-
-    def placed(members: DataFrame, is_copy: bool) -> DataFrame:
-        same = sliced["service_name"].eqNullSafe(members["_service"]) & sliced["_chunk"].eqNullSafe(members["_slice"])
-        joined = join_small(sliced, members, same, "inner", members.count(), max_broadcast_rows)
-        return joined.select(*df.columns, "_home", F.lit(is_copy).alias("_copy"))
-
-    rows = placed(own, False).unionByName(placed(copied, True))
+    both = own.withColumn("_copy", F.lit(False)).unionByName(copied.withColumn("_copy", F.lit(True)))
+    # All places of a slice in one row, so that the requests are read once for their own chunk and for the copies.
+    places = materialize(both.groupBy("_service", "_slice").agg(F.collect_list(F.struct("_home", "_copy")).alias("_places")))
+    same = sliced["service_name"].eqNullSafe(places["_service"]) & sliced["_chunk"].eqNullSafe(places["_slice"])
+    joined = join_small(sliced, places, same, "inner", places.count(), max_broadcast_rows)
+    rows = joined.select(*df.columns, F.inline("_places"))
     frame = Window.partitionBy("service_name", "_home").orderBy(*service_order()).rowsBetween(-(n - 1), 0)
     framed = rows.select(*df.columns, "_copy", *_frame_stats(frame)).where(~F.col("_copy"))
     return _with_mean(framed.drop("_copy"))
